@@ -14,7 +14,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from smogcast import workspace
+from smogcast.operators import counts, serving, splits
 from smogcast.operators import daily as daily_ops
+from smogcast.operators import features as feat
 from smogcast.plans import prepare as prep
 from smogcast.sources import readings as rsrc
 
@@ -45,3 +47,72 @@ def daily_means(spark: SparkSession, tables: str) -> DataFrame:
 
 def prepare_data(spark: SparkSession, tables: str) -> DataFrame:
     return prep.prepare_data(spark, _readings(spark, tables), _out(spark, tables, "prepared"))
+
+
+def _daily(spark: SparkSession, tables: str) -> DataFrame:
+    return daily_ops.daily_history(_readings(spark, tables))
+
+
+def _features(spark: SparkSession, tables: str) -> DataFrame:
+    return prep.feature_table(_readings(spark, tables))
+
+
+def interaction_features(spark: SparkSession, tables: str) -> DataFrame:
+    from smogcast.schema import INTERACTIONS
+
+    return feat.add_interactions(_features(spark, tables)).select("station", "date", *INTERACTIONS)
+
+
+def latest_training_form_rows(spark: SparkSession, tables: str) -> DataFrame:
+    rows = feat.latest_training_form_rows(_daily(spark, tables))
+    return prep.as_feature_rows(rows)
+
+
+def series_extent(spark: SparkSession, tables: str) -> DataFrame:
+    return serving.series_extent(_features(spark, tables))
+
+
+def history_tail(spark: SparkSession, tables: str) -> DataFrame:
+    return serving.history_tail(_features(spark, tables))
+
+
+def latest_covariates(spark: SparkSession, tables: str) -> DataFrame:
+    return serving.latest_covariates(_daily(spark, tables))
+
+
+def next_step_features(spark: SparkSession, tables: str) -> DataFrame:
+    return serving.next_step_features(_features(spark, tables))
+
+
+def _serving_state(spark: SparkSession, tables: str) -> DataFrame:
+    daily = _daily(spark, tables)
+    return serving.serving_state(feat.supervised_features(daily), daily)
+
+
+def future_features(spark: SparkSession, tables: str) -> DataFrame:
+    return serving.future_features(_serving_state(spark, tables))
+
+
+def fallback_features(spark: SparkSession, tables: str) -> DataFrame:
+    return serving.future_features(_serving_state(spark, tables), fallback=True)
+
+
+def chronological_split(spark: SparkSession, tables: str) -> DataFrame:
+    return splits.chronological_split(_features(spark, tables), 0.2).select(
+        "station", "date", "position", "split"
+    )
+
+
+def contiguous_folds(spark: SparkSession, tables: str) -> DataFrame:
+    return splits.contiguous_folds(_features(spark, tables), 5).select("station", "date", "fold")
+
+
+def dataset_counts(spark: SparkSession, tables: str) -> DataFrame:
+    daily = _daily(spark, tables)
+    return counts.dataset_counts(spark, daily, feat.supervised_features(daily))
+
+
+def series_eligibility(spark: SparkSession, tables: str) -> DataFrame:
+    daily = _daily(spark, tables)
+    stations = spark.read.parquet(workspace.table_path(tables, "stations"))
+    return counts.series_eligibility(daily, feat.supervised_features(daily), stations)

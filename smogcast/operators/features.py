@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogcast.functions.calendar import calendar_columns
+from smogcast.operators.daily import DAILY_MEANS_SQL
 from smogcast.schema import (
     COVARIATE_LAGS,
     COVARIATES,
@@ -149,3 +150,37 @@ def _map_sql(names: Sequence[str], prefix: str = "") -> str:
 
 def _all_day_sql(daily_sql: str) -> str:
     return "SELECT station, date, " + ", ".join(_feature_sql_columns()) + f" FROM ({daily_sql}) d"
+
+
+# DuckDB statement for the wide feature table (station, date, 62 features, label).
+FEATURE_TABLE_SQL = _feature_table_sql(DAILY_MEANS_SQL)
+
+# DuckDB statement for every daily row with its features, before incomplete rows are dropped.
+ALL_DAY_FEATURES_SQL = _all_day_sql(DAILY_MEANS_SQL)
+
+# DuckDB statement for the six interaction products per feature row.
+INTERACTION_FEATURES_SQL = (
+    "SELECT station, date, "
+    + ", ".join(f"{a} * {b} AS {a}_x_{b}" for a, b in INTERACTION_PAIRS)
+    + f" FROM ({FEATURE_TABLE_SQL}) t"
+)
+
+# DuckDB statement for each station's last day in training form.
+LATEST_TRAINING_FORM_ROWS_SQL = (
+    f"SELECT station, date, {_map_sql(FEATURES)} AS features, CAST(NULL AS DOUBLE) AS {TARGET} "
+    f"FROM (SELECT *, row_number() OVER (PARTITION BY station ORDER BY date DESC) AS rn "
+    f"FROM ({ALL_DAY_FEATURES_SQL}) a) t WHERE rn = 1 AND date IS NOT NULL AND "
+    + " AND ".join(f"{n} IS NOT NULL" for n in FEATURES)
+)
+
+
+def calendar_sql(date_expr: str) -> list[str]:
+    """DuckDB expressions of the six calendar features of a date expression."""
+    return [
+        f"CAST(isodow({date_expr}) - 1 AS INTEGER) AS day_of_week",
+        f"CAST(month({date_expr}) AS INTEGER) AS month",
+        f"CAST(dayofyear({date_expr}) AS INTEGER) AS day_of_year",
+        f"CAST(CASE WHEN isodow({date_expr}) >= 6 THEN 1 ELSE 0 END AS INTEGER) AS is_weekend",
+        f"sin(2 * pi() * dayofyear({date_expr}) / 365.25e0) AS day_of_year_sin",
+        f"cos(2 * pi() * dayofyear({date_expr}) / 365.25e0) AS day_of_year_cos",
+    ]

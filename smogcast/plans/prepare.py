@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogcast.functions.maps import feature_map
-from smogcast.operators.daily import DAILY_MEANS_SQL, daily_history
-from smogcast.operators.features import _feature_table_sql, _map_sql, supervised_features
+from smogcast.operators.daily import daily_history
+from smogcast.operators.features import FEATURE_TABLE_SQL, _map_sql, supervised_features
 from smogcast.schema import DAILY_COLUMNS, FEATURE_TABLE_COLUMNS, FEATURES, KEY, TARGET
 from smogcast.sources.readings import REQUIRED_COLUMNS, require_columns
 
@@ -54,9 +54,6 @@ def read_features(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(output_dir, FEATURE_TABLE)).select(*FEATURE_TABLE_COLUMNS)
 
 
-# DuckDB statement for the wide feature table over the readings view.
-FEATURE_TABLE_SQL = _feature_table_sql(DAILY_MEANS_SQL)
-
 # DuckDB statement for the feature rows as maps.
 PREPARE_DATA_SQL = (
     f"SELECT station, date, {_map_sql(FEATURES)} AS features, {TARGET} FROM ({FEATURE_TABLE_SQL}) t"
