@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from smogcast import workspace
-from smogcast.operators import counts, serving, splits
+from smogcast.operators import counts, serving, splits, stats
 from smogcast.operators import daily as daily_ops
 from smogcast.operators import features as feat
 from smogcast.plans import prepare as prep
@@ -116,3 +116,40 @@ def series_eligibility(spark: SparkSession, tables: str) -> DataFrame:
     daily = _daily(spark, tables)
     stations = spark.read.parquet(workspace.table_path(tables, "stations"))
     return counts.series_eligibility(daily, feat.supervised_features(daily), stations)
+
+
+def median_impute(spark: SparkSession, tables: str) -> DataFrame:
+    from smogcast.schema import DAILY_MEANS
+
+    return stats.median_impute(_daily(spark, tables), DAILY_MEANS)
+
+
+def _scaled_features(spark: SparkSession, tables: str, approximate: bool) -> DataFrame:
+    from smogcast.functions.maps import feature_map
+    from smogcast.schema import FEATURES
+
+    features = _features(spark, tables)
+    scaling = stats.fit_robust_scaling(features, FEATURES, approximate=approximate)
+    return scaling.apply(features).select("station", "date", feature_map(FEATURES).alias("features"))
+
+
+def robust_scale(spark: SparkSession, tables: str) -> DataFrame:
+    return _scaled_features(spark, tables, approximate=False)
+
+
+def robust_scale_approx(spark: SparkSession, tables: str) -> DataFrame:
+    return _scaled_features(spark, tables, approximate=True)
+
+
+def f_regression_scores(spark: SparkSession, tables: str) -> DataFrame:
+    from smogcast.schema import FEATURES_WITH_INTERACTIONS
+
+    rows = feat.add_interactions(_features(spark, tables))
+    return stats.f_regression_scores(rows, FEATURES_WITH_INTERACTIONS)
+
+
+def select_k_best(spark: SparkSession, tables: str) -> DataFrame:
+    from smogcast.schema import FEATURES_WITH_INTERACTIONS
+
+    k = stats.k_for_recipe(len(FEATURES_WITH_INTERACTIONS), "improved")
+    return stats.select_k_best(f_regression_scores(spark, tables), k)
