@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from smogcast import workspace
-from smogcast.operators import counts, serving, splits, stats
+from smogcast.operators import counts, registry, serving, splits, stats
 from smogcast.operators import daily as daily_ops
 from smogcast.operators import features as feat
 from smogcast.plans import prepare as prep
@@ -153,3 +153,27 @@ def select_k_best(spark: SparkSession, tables: str) -> DataFrame:
 
     k = stats.k_for_recipe(len(FEATURES_WITH_INTERACTIONS), "improved")
     return stats.select_k_best(f_regression_scores(spark, tables), k)
+
+
+def _runs(spark: SparkSession, tables: str) -> DataFrame:
+    return spark.read.parquet(workspace.table_path(tables, "model_runs"))
+
+
+def _requests(spark: SparkSession, tables: str) -> DataFrame:
+    return spark.read.parquet(workspace.table_path(tables, "forecast_requests"))
+
+
+def model_report(spark: SparkSession, tables: str) -> DataFrame:
+    return registry.model_report(_runs(spark, tables))
+
+
+def model_leaderboard(spark: SparkSession, tables: str) -> DataFrame:
+    return registry.model_leaderboard(_runs(spark, tables))
+
+
+def top_members(spark: SparkSession, tables: str) -> DataFrame:
+    return registry.top_members(_runs(spark, tables))
+
+
+def select_model_bundle(spark: SparkSession, tables: str) -> DataFrame:
+    return registry.select_model_bundle(_requests(spark, tables), _runs(spark, tables))
