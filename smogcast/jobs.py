@@ -18,6 +18,7 @@ from smogcast.operators import counts, registry, serving, splits, stats
 from smogcast.operators import daily as daily_ops
 from smogcast.operators import features as feat
 from smogcast.plans import prepare as prep
+from smogcast.sources import landing
 from smogcast.sources import readings as rsrc
 
 
@@ -177,3 +178,39 @@ def top_members(spark: SparkSession, tables: str) -> DataFrame:
 
 def select_model_bundle(spark: SparkSession, tables: str) -> DataFrame:
     return registry.select_model_bundle(_requests(spark, tables), _runs(spark, tables))
+
+
+def _drops(spark: SparkSession, tables: str) -> DataFrame:
+    return spark.read.parquet(workspace.table_path(tables, "csv_drops"))
+
+
+def read_measurements(spark: SparkSession, tables: str) -> DataFrame:
+    files = _drops(spark, tables)
+    landing.check_landing(files)
+    return landing.read_measurements(files)
+
+
+def quarantined_lines(spark: SparkSession, tables: str) -> DataFrame:
+    return landing.quarantined_lines(_drops(spark, tables))
+
+
+def land_measurement_files(spark: SparkSession, tables: str) -> DataFrame:
+    return landing.land_measurement_files(spark, _drops(spark, tables), _out(spark, tables, "landing"))
+
+
+# Received-at cut-off separating the initial history build from the late rows merged in.
+LATE_CUTOFF = "2025-07-01 00:00:00"
+
+
+def merge_late_readings(spark: SparkSession, tables: str) -> DataFrame:
+    from smogcast.plans import history
+
+    return history.build_then_merge(spark, _readings(spark, tables), LATE_CUTOFF, _out(spark, tables, "merge_late"))
+
+
+def stream_daily_history(spark: SparkSession, tables: str) -> DataFrame:
+    from smogcast.streaming import daily_history as stream
+
+    return stream.stream_daily_history(
+        spark, workspace.table_path(tables, "readings"), _out(spark, tables, "stream_history")
+    )
