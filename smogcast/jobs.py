@@ -12,12 +12,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from smogcast import workspace
 from smogcast.operators import counts, registry, serving, splits, stats
 from smogcast.operators import daily as daily_ops
 from smogcast.operators import features as feat
+from smogcast.plans import models
 from smogcast.plans import prepare as prep
+from smogcast.schema import FEATURES
 from smogcast.sources import landing
 from smogcast.sources import readings as rsrc
 
@@ -214,3 +217,125 @@ def stream_daily_history(spark: SparkSession, tables: str) -> DataFrame:
     return stream.stream_daily_history(
         spark, workspace.table_path(tables, "readings"), _out(spark, tables, "stream_history")
     )
+
+
+def _stored_features(spark: SparkSession, tables: str) -> DataFrame:
+    """Feature table written by the preparation job and read back, so fits reuse one computation."""
+    root = _out(spark, tables, "prepared")
+    prep.prepare_data(spark, _readings(spark, tables), root)
+    return prep.read_features(spark, root)
+
+
+def _fit_query(spark: SparkSession, tables: str, spec, min_rows=None, save: str | None = None) -> DataFrame:
+    from smogcast.plans import fits
+    from smogcast.plans import training as tr
+
+    fitted, preds, data = fits.fit_single(_stored_features(spark, tables), spec, 0.2, min_rows)
+    if save:
+        metrics = tr.metrics_dict(tr.regression_metrics(preds))
+        tr.save_bundle(
+            spark,
+            fitted,
+            tr.bundle_path(_out(spark, tables), "fits", save),
+            {
+                "model_name": spec.name,
+                "feature_names": list(FEATURES),
+                "metrics": metrics,
+                "training_samples": data.n_train,
+                "test_samples": data.n_test,
+                "random_seed": 42,
+                "params": spec.params,
+                "unhonoured_settings": fitted.unhonoured,
+            },
+        )
+    return preds.select(*fits.PREDICTION_COLUMNS)
+
+
+def fit_ols(spark: SparkSession, tables: str) -> DataFrame:
+    return _fit_query(spark, tables, models.ModelSpec("LinearRegression", "ols"), min_rows=90)
+
+
+def fit_ridge(spark: SparkSession, tables: str) -> DataFrame:
+    return _fit_query(spark, tables, models.ModelSpec("Ridge", "ridge", {"alpha": 1.0}))
+
+
+def fit_lasso(spark: SparkSession, tables: str) -> DataFrame:
+    return _fit_query(spark, tables, models.ModelSpec("Lasso", "lasso", {"alpha": 0.01, "max_iter": 10000}))
+
+
+def fit_elastic_net(spark: SparkSession, tables: str) -> DataFrame:
+    return _fit_query(spark, tables, models.ModelSpec("ElasticNet", "elastic_net", {"alpha": 0.1, "l1_ratio": 0.3}))
+
+
+def fit_random_forest(spark: SparkSession, tables: str) -> DataFrame:
+    return _fit_query(spark, tables, models.BASIC_MODELS[2])
+
+
+def fit_gradient_boosting(spark: SparkSession, tables: str) -> DataFrame:
+    return _fit_query(spark, tables, models.IMPROVED_MODELS[4])
+
+
+def fit_boosted_depthwise(spark: SparkSession, tables: str) -> DataFrame:
+    return _fit_query(spark, tables, models.BASIC_MODELS[3], save="XGBoost")
+
+
+def fit_boosted_leafwise(spark: SparkSession, tables: str) -> DataFrame:
+    return _fit_query(spark, tables, models.BASIC_MODELS[4], save="LightGBM")
+
+
+def voting_ensemble(spark: SparkSession, tables: str) -> DataFrame:
+    from smogcast.plans import fits
+
+    return fits.voting_ensemble(_stored_features(spark, tables), 0.2)
+
+
+def stacking_ensemble(spark: SparkSession, tables: str) -> DataFrame:
+    from smogcast.plans import fits
+
+    return fits.stacking_ensemble(_stored_features(spark, tables), 0.2).select(*fits.PREDICTION_COLUMNS)
+
+
+def ranked_ensemble(spark: SparkSession, tables: str) -> DataFrame:
+    from smogcast.plans import fits
+
+    return fits.ranked_ensemble(_stored_features(spark, tables), models.FAST_MODELS, 0.2)
+
+
+def cross_validate(spark: SparkSession, tables: str) -> DataFrame:
+    from smogcast.plans import fits
+
+    spec = models.ModelSpec("Ridge", "ridge", {"alpha": 0.1})
+    return fits.cross_validate(_stored_features(spark, tables), spec, 0.2, 5)
+
+
+def regression_metrics(spark: SparkSession, tables: str) -> DataFrame:
+    from smogcast.plans import training as tr
+
+    preds = fit_ridge(spark, tables)
+    return tr.regression_metrics(preds).select("split", F.col("rows").cast("long").alias("rows"), "rmse", "mae", "r2")
+
+
+def random_search(spark: SparkSession, tables: str) -> DataFrame:
+    from smogcast.plans import fits
+    from smogcast.plans import training as tr
+
+    data = fits.SplitRows(_stored_features(spark, tables), 0.2)
+    pre = tr.plain_preprocessing(FEATURES)
+    table, best = fits.random_search(spark, data.train, "depthwise", models.DEPTHWISE_GRID, pre)
+    refit = tr.fit_bundle(models.ModelSpec("XGBoost_Search", "depthwise", best), pre, data.train)
+    preds = fits.predictions_of(refit, data.rows)
+    tr.save_bundle(
+        spark,
+        refit,
+        tr.bundle_path(_out(spark, tables), "search", "XGBoost_Search"),
+        {
+            "model_name": "XGBoost_Search",
+            "feature_names": list(FEATURES),
+            "metrics": dict(tr.metrics_dict(tr.regression_metrics(preds)), best_params={k: float(v) for k, v in best.items()}),
+            "training_samples": data.n_train,
+            "test_samples": data.n_test,
+            "random_seed": 42,
+            "unhonoured_settings": refit.unhonoured,
+        },
+    )
+    return table
