@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogcast import workspace
-from smogcast.operators import counts, registry, serving, splits, stats
+from smogcast.operators import augment, counts, neighbours, registry, serving, splits, stats
 from smogcast.operators import daily as daily_ops
 from smogcast.operators import features as feat
 from smogcast.plans import models
@@ -339,3 +339,56 @@ def random_search(spark: SparkSession, tables: str) -> DataFrame:
         },
     )
     return table
+
+
+AUGMENT_COLUMNS = ["station", "seq", "is_synthetic", "source_date_1", "source_date_2", "alpha"]
+
+
+def _as_augmented_rows(rows: DataFrame) -> DataFrame:
+    from smogcast.functions.maps import feature_map
+    from smogcast.schema import TARGET
+
+    return rows.select(*AUGMENT_COLUMNS, feature_map(FEATURES).alias("features"), TARGET)
+
+
+def mixup_augment(spark: SparkSession, tables: str) -> DataFrame:
+    return _as_augmented_rows(augment.mixup_augment(_features(spark, tables), 1.5))
+
+
+def noise_augment(spark: SparkSession, tables: str) -> DataFrame:
+    numbered = augment.number_rows(_features(spark, tables))
+    return _as_augmented_rows(augment.noise_augment(numbered, 0.5))
+
+
+def _scaled_wide(features: DataFrame) -> DataFrame:
+    scaling = stats.fit_robust_scaling(features, FEATURES)
+    return scaling.apply(features)
+
+
+def nearest_neighbours(spark: SparkSession, tables: str) -> DataFrame:
+    features = _stored_features(spark, tables)
+    return neighbours.nearest_neighbours(_scaled_wide(features), FEATURES)
+
+
+def _smote_rows(spark: SparkSession, tables: str) -> DataFrame:
+    features = _stored_features(spark, tables)
+    nn = neighbours.nearest_neighbours(_scaled_wide(features), FEATURES)
+    return augment.smote_augment(features, nn, 1.5)
+
+
+def smote_augment(spark: SparkSession, tables: str) -> DataFrame:
+    return _as_augmented_rows(_smote_rows(spark, tables))
+
+
+def augment_training_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Neighbour blends, then noisy copies at 0.3, re-dated and written; returns the written table."""
+    from smogcast.functions.maps import feature_map
+    from smogcast.schema import TARGET
+
+    smote = _smote_rows(spark, tables)
+    noisy = augment.noise_augment(smote, 0.3, purpose="noise")
+    dated = augment.redate(noisy)
+    path = _out(spark, tables, "augmented")
+    dated.select("station", "seq", "is_synthetic", *FEATURES, TARGET, "date").write.mode("overwrite").parquet(path)
+    stored = spark.read.parquet(path)
+    return stored.select("station", "seq", "date", "is_synthetic", feature_map(FEATURES).alias("features"), TARGET)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -36,3 +36,13 @@ def dataset_root(spark: SparkSession, tables_dir: str) -> str:
 
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used between stages that reference one result several times, so that it
+    is neither recomputed per reference nor lost with an executor.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
