@@ -392,3 +392,177 @@ def augment_training_data(spark: SparkSession, tables: str) -> DataFrame:
     dated.select("station", "seq", "is_synthetic", *FEATURES, TARGET, "date").write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
     return stored.select("station", "seq", "date", "is_synthetic", feature_map(FEATURES).alias("features"), TARGET)
+
+
+def _train(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    from smogcast.plans import recipes
+
+    return recipes.train_recipe(spark, _stored_features(spark, tables), recipes.RECIPES[name], _out(spark, tables))
+
+
+def train_basic(spark: SparkSession, tables: str) -> DataFrame:
+    return _train(spark, tables, "basic")
+
+
+def train_improved(spark: SparkSession, tables: str) -> DataFrame:
+    return _train(spark, tables, "improved")
+
+
+def train_fast(spark: SparkSession, tables: str) -> DataFrame:
+    return _train(spark, tables, "fast")
+
+
+def train_final(spark: SparkSession, tables: str) -> DataFrame:
+    return _train(spark, tables, "final")
+
+
+def train_tuned(spark: SparkSession, tables: str) -> DataFrame:
+    return _train(spark, tables, "tuned")
+
+
+def build_and_train(spark: SparkSession, tables: str) -> DataFrame:
+    """Prepare (write daily history and features), then train and save the basic recipe."""
+    return train_basic(spark, tables)
+
+
+# Recipes a serving job may train when a requested bundle has not been saved yet. The tuned
+# recipe's random searches are long-running and must be trained by its own job first.
+TRAINABLE_ON_DEMAND = ("basic", "fast", "improved", "final")
+
+
+def _store(spark: SparkSession, tables: str) -> str:
+    return _out(spark, tables)
+
+
+def _ensure_bundle(spark: SparkSession, tables: str, recipe: str, artifact_path: str, allow=TRAINABLE_ON_DEMAND) -> str | None:
+    """Location of a saved bundle, training its recipe first when allowed and not yet saved."""
+    from smogcast.plans import training as tr
+
+    path = tr.artifact_location(_store(spark, tables), artifact_path)
+    if tr.bundle_exists(spark, path):
+        return path
+    if recipe in allow:
+        _train(spark, tables, recipe)
+        if tr.bundle_exists(spark, path):
+            return path
+    return None
+
+
+def _run_names(spark: SparkSession, tables: str, run_id: int) -> tuple[str, list[str]]:
+    """Recipe and recorded feature names of one run (a short list of names)."""
+    from smogcast.sources.model_runs import parse_metadata
+
+    row = parse_metadata(_runs(spark, tables)).where(F.col("run_id") == run_id).select(
+        "recipe", F.when(F.col("valid"), F.col("meta.feature_names")).alias("names")
+    ).first()
+    return row["recipe"], list(row["names"] or [])
+
+
+def _state(spark: SparkSession, tables: str, features: DataFrame) -> DataFrame:
+    return serving.serving_state(features, prep.read_history(spark, _out(spark, tables, "prepared")))
+
+
+def forecast_next_days(spark: SparkSession, tables: str) -> DataFrame:
+    from smogcast.plans import forecast, training as tr
+
+    features = _stored_features(spark, tables)
+    path = _ensure_bundle(spark, tables, "basic", "models/basic/randomforest_model")
+    bundle, meta = tr.load_bundle(spark, path)
+    return forecast.forecast_next_days(_state(spark, tables, features), bundle, meta["model_name"], 3)
+
+
+def forecast_summary(spark: SparkSession, tables: str) -> DataFrame:
+    from smogcast.plans import forecast
+
+    return forecast.forecast_summary(forecast_next_days(spark, tables)).select(
+        "station", "current_aqi", "max_aqi", "mean_aqi", "label"
+    )
+
+
+def feature_window(spark: SparkSession, tables: str) -> DataFrame:
+    from smogcast.plans import forecast
+
+    features = _stored_features(spark, tables)
+    return forecast.feature_window(_requests(spark, tables), features, _state(spark, tables, features))
+
+
+def _latest_names(spark: SparkSession, tables: str, model_name: str) -> list[str]:
+    from smogcast.sources.model_runs import latest_valid_runs
+
+    runs = latest_valid_runs(_runs(spark, tables)).where(F.col("model_name") == model_name)
+    row = runs.orderBy(F.col("trained_at").desc(), F.col("run_id").desc()).select("meta.feature_names").first()
+    return list(row[0] or []) if row else []
+
+
+def align_features(spark: SparkSession, tables: str) -> DataFrame:
+    from smogcast.plans import forecast
+
+    features = feat.add_interactions(_stored_features(spark, tables))
+    daily = prep.read_history(spark, _out(spark, tables, "prepared"))
+    return forecast.align_features(features, daily, _latest_names(spark, tables, "ensemble_fast"))
+
+
+def batch_predict(spark: SparkSession, tables: str) -> DataFrame:
+    """Score every stored feature row with the bundle chosen for the name 'RandomForest'."""
+    from smogcast.plans import forecast, training as tr
+
+    lookup = registry.bundle_lookup(_runs(spark, tables)).where(F.col("key") == "randomforest").first()
+    if lookup is None:
+        raise FileNotFoundError("no saved run is named RandomForest")
+    run = lookup["r"]
+    recipe, names = _run_names(spark, tables, run["run_id"])
+    path = _ensure_bundle(spark, tables, recipe, run["artifact_path"])
+    if path is None:
+        raise FileNotFoundError(f"no bundle was saved at {run['artifact_path']}")
+    bundle, meta = tr.load_bundle(spark, path)
+    features = feat.add_interactions(_stored_features(spark, tables))
+    daily = prep.read_history(spark, _out(spark, tables, "prepared"))
+    scored = forecast.score_aligned(features, daily, bundle, names, meta.get("input_features", FEATURES))
+    return scored.select("station", "date", F.col("prediction").alias("AQI_Predicted"))
+
+
+def serve_forecast_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """Score each distinct request's feature window with its requested bundle, loaded once per bundle."""
+    from pyspark.sql import Window
+
+    from smogcast.functions.maps import explode_feature_map
+    from smogcast.plans import forecast, training as tr
+    from smogcast.schema import SERVING_FEATURES
+
+    requests = _requests(spark, tables)
+    features = _stored_features(spark, tables)
+    window = forecast.feature_window(requests, features, _state(spark, tables, features))
+    chosen = registry.select_model_bundle(requests, _runs(spark, tables)).where("found")
+    artifacts = chosen.select("run_id", "model_name", "artifact_path").distinct().collect()
+    daily = prep.read_history(spark, _out(spark, tables, "prepared"))
+    parts = []
+    for a in artifacts:
+        recipe, names = _run_names(spark, tables, a["run_id"])
+        path = _ensure_bundle(spark, tables, recipe, a["artifact_path"])
+        if path is None:
+            continue
+        bundle, meta = tr.load_bundle(spark, path)
+        ids = chosen.where(F.col("run_id") == a["run_id"]).select("request_id")
+        rows = explode_feature_map(window.join(ids, "request_id", "left_semi"), SERVING_FEATURES)
+        scored = forecast.score_aligned(
+            rows, daily, bundle, names, meta.get("input_features", FEATURES),
+            keep=("request_id", "station", "date", "is_future"),
+        )
+        parts.append(scored.withColumn("model_name", F.lit(a["model_name"])))
+    if not parts:
+        return spark.createDataFrame(
+            [],
+            "request_id bigint, station string, date date, is_future boolean, model_name string, prediction double, "
+            "label string, current_aqi double, max_aqi double, mean_aqi double",
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    w = Window.partitionBy("request_id")
+    return out.select(
+        "request_id", "station", "date", "is_future", "model_name", "prediction",
+        forecast.aqi_label(F.col("prediction")).alias("label"),
+        F.min_by("prediction", "date").over(w).alias("current_aqi"),
+        F.max("prediction").over(w).alias("max_aqi"),
+        F.avg("prediction").over(w).alias("mean_aqi"),
+    )
