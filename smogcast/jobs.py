@@ -219,11 +219,25 @@ def stream_daily_history(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def _prepared_root(spark: SparkSession, tables: str) -> str:
+    """Prepared tables for the current readings, built once per input version and then reused.
+
+    Jobs that need the feature table share one stored copy instead of each
+    recomputing it or overwriting files another job's DataFrame still reads.
+    """
+    readings_path = workspace.table_path(tables, "readings")
+    root = _out(spark, tables, "cache", workspace.fingerprint(spark, readings_path))
+    if not workspace.exists(spark, os.path.join(root, prep.FEATURE_TABLE, "_SUCCESS")):
+        prep.prepare_data(spark, _readings(spark, tables), root)
+    return root
+
+
 def _stored_features(spark: SparkSession, tables: str) -> DataFrame:
-    """Feature table written by the preparation job and read back, so fits reuse one computation."""
-    root = _out(spark, tables, "prepared")
-    prep.prepare_data(spark, _readings(spark, tables), root)
-    return prep.read_features(spark, root)
+    return prep.read_features(spark, _prepared_root(spark, tables))
+
+
+def _stored_history(spark: SparkSession, tables: str) -> DataFrame:
+    return prep.read_history(spark, _prepared_root(spark, tables))
 
 
 def _fit_query(spark: SparkSession, tables: str, spec, min_rows=None, save: str | None = None) -> DataFrame:
@@ -459,7 +473,7 @@ def _run_names(spark: SparkSession, tables: str, run_id: int) -> tuple[str, list
 
 
 def _state(spark: SparkSession, tables: str, features: DataFrame) -> DataFrame:
-    return serving.serving_state(features, prep.read_history(spark, _out(spark, tables, "prepared")))
+    return serving.serving_state(features, _stored_history(spark, tables))
 
 
 def forecast_next_days(spark: SparkSession, tables: str) -> DataFrame:
@@ -498,7 +512,7 @@ def align_features(spark: SparkSession, tables: str) -> DataFrame:
     from smogcast.plans import forecast
 
     features = feat.add_interactions(_stored_features(spark, tables))
-    daily = prep.read_history(spark, _out(spark, tables, "prepared"))
+    daily = _stored_history(spark, tables)
     return forecast.align_features(features, daily, _latest_names(spark, tables, "ensemble_fast"))
 
 
@@ -516,7 +530,7 @@ def batch_predict(spark: SparkSession, tables: str) -> DataFrame:
         raise FileNotFoundError(f"no bundle was saved at {run['artifact_path']}")
     bundle, meta = tr.load_bundle(spark, path)
     features = feat.add_interactions(_stored_features(spark, tables))
-    daily = prep.read_history(spark, _out(spark, tables, "prepared"))
+    daily = _stored_history(spark, tables)
     scored = forecast.score_aligned(features, daily, bundle, names, meta.get("input_features", FEATURES))
     return scored.select("station", "date", F.col("prediction").alias("AQI_Predicted"))
 
@@ -534,7 +548,7 @@ def serve_forecast_requests(spark: SparkSession, tables: str) -> DataFrame:
     window = forecast.feature_window(requests, features, _state(spark, tables, features))
     chosen = registry.select_model_bundle(requests, _runs(spark, tables)).where("found")
     artifacts = chosen.select("run_id", "model_name", "artifact_path").distinct().collect()
-    daily = prep.read_history(spark, _out(spark, tables, "prepared"))
+    daily = _stored_history(spark, tables)
     parts = []
     for a in artifacts:
         recipe, names = _run_names(spark, tables, a["run_id"])

@@ -46,3 +46,24 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A short tag of a file or folder's total size and latest modification time."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(conf)
+    size = fs.getContentSummary(p).getLength()
+    latest = 0
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        latest = max(latest, it.next().getModificationTime())
+    return hashlib.sha1(f"{size}:{latest}".encode()).hexdigest()[:12]
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(conf).exists(p))
