@@ -580,3 +580,8 @@ def serve_forecast_requests(spark: SparkSession, tables: str) -> DataFrame:
         F.max("prediction").over(w).alias("max_aqi"),
         F.avg("prediction").over(w).alias("mean_aqi"),
     )
+
+
+def similar_days_across_stations(spark: SparkSession, tables: str) -> DataFrame:
+    features = _stored_features(spark, tables)
+    return neighbours.similar_days_across_stations(_scaled_wide(features), FEATURES)

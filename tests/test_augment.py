@@ -104,3 +104,33 @@ def test_pipeline_counts_and_redating(spark):
     assert smote.count() == 895 and noisy.count() == 1163
     last = noisy.where("seq = 1163").first()
     assert last["date"] == dt.date(2024, 1, 1) + dt.timedelta(days=1162)
+
+
+def test_cross_station_search_recall_against_brute_force(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    centres = rng.normal(0, 5, size=(15, len(FEATURES)))
+    for st in ["A", "B", "C", "D"]:
+        for i in range(60):
+            c = centres[i % 15]
+            rows.append((st, dt.date(2024, 1, 1) + dt.timedelta(days=i), *[float(v) for v in c + rng.normal(0, 0.3, size=len(FEATURES))]))
+    df = spark.createDataFrame(rows, "station string, date date, " + ", ".join(f"{c} double" for c in FEATURES))
+    got = neighbours.similar_days_across_stations(df, FEATURES).collect()
+    pdf = df.toPandas()
+    X, st, dates = pdf[FEATURES].to_numpy(), pdf["station"].to_numpy(), pdf["date"].to_numpy()
+    found = {(r["station"], r["date"], r["other_station"], r["other_date"]): r["distance"] for r in got}
+    hit = total = 0
+    for i in range(len(X)):
+        d = np.sqrt(((X - X[i]) ** 2).sum(1))
+        d[st == st[i]] = np.inf
+        idx = np.argsort(d)[:5]
+        total += 5
+        hit += sum((st[i], dates[i], st[j], dates[j]) in found for j in idx)
+        for (s, dd, os_, od), dist in found.items():
+            if s == st[i] and dd == dates[i]:
+                assert dist <= 2 * d[idx[4]] + 1e-9
+    assert hit / total >= 0.9
+    for (s, dd, os_, od), dist in list(found.items())[:50]:
+        a = X[(st == s) & (dates == dd)][0]
+        b = X[(st == os_) & (dates == od)][0]
+        assert dist == pytest.approx(float(np.sqrt(((a - b) ** 2).sum())), rel=1e-9)
