@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,10 +43,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 
     Used between stages that reference one result several times, so that it
-    is neither recomputed per reference nor lost with an executor.
+    is neither recomputed per reference nor lost with an executor. The result
+    is written as Parquet (columnar, compressed) under a fresh folder of its
+    own and read back.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/smogcast/_materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
