@@ -112,15 +112,15 @@ def out_of_fold_predictions(
     parts = []
     for fold in range(k):
         held = folded.where(F.col("fold") == fold)
+        staged = PipelineModel(stages=list(pre.stages)).transform(held)
         cols = []
-        staged = held
         for f_, spec, model in fitted:
             if f_ != fold:
                 continue
             m = model.bundle.stages[-1].copy()
             col = f"oof__{spec.name}"
             m.setPredictionCol(col)
-            staged = PipelineModel(stages=list(pre.stages) + [m]).transform(staged).drop(tr.VECTOR)
+            staged = m.transform(staged)
             cols.append(col)
         parts.append(staged.select(KEY, "date", TARGET, *cols))
     out = parts[0]
