@@ -17,8 +17,8 @@ from smogcast.llm.tables import settle, table
 TOLERANCE = 1e-6
 #: Up to so many sources, their figures are broadcast; a row has less than 200 bytes.
 BROADCAST_SOURCES = 20_000
-#: Shifts of the rounding that one pass tries.
-_SHIFTS = 128
+#: Steps to which a shift of the rounding by one copy is exact.
+_STEPS = 1 << 16
 #: The rounding is shifted for all of a source's documents first, then for those up to so many times the
 #: mean size: a long document can leave a gap that only shorter ones fill.
 _TIERS = {"shift": float("inf"), "middle_shift": 1.0, "short_shift": 0.25}
@@ -140,24 +140,27 @@ def _copies(level: Column, most: int) -> Column:
 
 
 def _calibrated(rows: DataFrame, plan: DataFrame, most: int, shift: str) -> DataFrame:
-    """Find the value of the column `shift` with which each source's words meet the target.
+    """Find the largest value of the column `shift` with which no source takes more words than its target.
 
-    The words grow with it. Each pass counts them for many values at once and keeps the narrow span
-    between the last one below the target and the next.
+    Every copy of a document enters at a shift of its own. The words that enter are summed in small
+    steps, and the steps are added up from below until the target is met.
     """
-    width = 2.0
-    plan = plan.withColumn(shift, F.lit(-width / 2))
-    for _ in range(2):
-        width /= _SHIFTS
-        level = _level(most)
-        taken = [
-            F.sum(F.col("size") * _copies(level + F.when(_moves(shift), n * width).otherwise(0.0), most)) for n in range(1, _SHIFTS)
-        ]
-        sums = _with_plan(rows.where("size > 0"), plan).groupBy("_source").agg(F.array(*taken).alias("taken"))
-        steps = F.size(F.filter("taken", lambda t: t <= F.col("target")))
-        counted = plan.join(sums, F.equal_null("source", "_source"), "left")
-        plan = settle(counted.withColumn(shift, F.col(shift) + F.coalesce(steps, F.lit(0)) * width).select(*plan.columns))
-    return plan
+    level = _level(most)
+    enters = F.when(_moves(shift), F.ceil((F.col("copy") - level) * _STEPS)).when(level >= F.col("copy"), -most * _STEPS * 2)
+    copies = rows.where("size > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(most))))
+    steps = (
+        _with_plan(copies, plan)
+        .select("_source", "size", "target", enters.alias("step"))
+        .where("step is not null")
+        .groupBy("_source", "step")
+        .agg(F.sum("size").alias("words"), F.first("target").alias("target"))
+        .selectExpr("*", "sum(words) over (partition by _source order by step) as taken")
+        .groupBy("_source")
+        .agg(F.coalesce(F.max(F.when(F.col("taken") <= F.col("target"), F.col("step"))), F.min("step") - 1).alias("step"))
+    )
+    found = F.coalesce(F.col("step") / _STEPS, F.lit(0.0)).alias(shift)
+    others = [c for c in plan.columns if c != shift]
+    return settle(plan.join(steps, F.equal_null("source", "_source"), "left").select(*others, found))
 
 
 def documents_in_mix(spark: SparkSession, folder: str) -> DataFrame:
