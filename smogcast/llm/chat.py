@@ -6,7 +6,8 @@ folds them into the text that stood at the end. `formatted_turns` then writes ev
     ### assistant: text of the message</turn>
 
 Inside texts, a backslash stands before every backslash, before each `#` of three or more in a row, and
-before the `/` of `</turn>`. So no text can open or close a turn, and `read_turn` gets it back unchanged.
+before the `/` of `</turn>`. So no text can open or close a turn, and `read_turn` gets it back unchanged. In a role, the space
+after a colon is escaped too.
 """
 
 from __future__ import annotations
@@ -56,7 +57,7 @@ def formatted_turns(messages: DataFrame, learned_role: str = "assistant") -> Dat
     conversation's training text is its turns' `formatted` in the order of `message`.
     """
     escaped = lambda column, pattern: F.regexp_replace(F.coalesce(column, F.lit("")), pattern, r"\\$0")
-    head = F.concat(F.lit("### "), escaped("role", _TO_ESCAPE + "|:"), F.lit(": "))
+    head = F.concat(F.lit("### "), escaped("role", _TO_ESCAPE + "|(?<=:) "), F.lit(": "))
     text = escaped("text", _TO_ESCAPE)
     start = F.char_length(head)
     learned = F.coalesce(F.col("role") == learned_role, F.lit(False))

@@ -12,7 +12,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Name every linked id after the smallest id that it reaches.
 
     `links` has the columns `a` and `b` (long). The result has `id` and `component`, one row for
-    each id that occurs in a link between two different ids; links with a null end are ignored.
+    each linked id but the smallest of its component; links with a null end are ignored.
 
     Each pass hangs every id's larger neighbours, then its smaller ones, on the smallest id that
     it knows, until all links point at their component's smallest id. That takes about as many
