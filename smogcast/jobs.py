@@ -189,7 +189,7 @@ def _drops(spark: SparkSession, tables: str) -> DataFrame:
 
 def read_measurements(spark: SparkSession, tables: str) -> DataFrame:
     files = _drops(spark, tables)
-    landing.check_landing(files)
+    landing.require_files(files)
     return landing.read_measurements(files)
 
 
@@ -386,7 +386,8 @@ def nearest_neighbours(spark: SparkSession, tables: str) -> DataFrame:
 
 def _smote_rows(spark: SparkSession, tables: str) -> DataFrame:
     features = _stored_features(spark, tables)
-    nn = neighbours.nearest_neighbours(_scaled_wide(features), FEATURES)
+    # Both the number of a row's neighbours and the drawn one are looked up: search once.
+    nn = workspace.materialize(neighbours.nearest_neighbours(_scaled_wide(features), FEATURES))
     return augment.smote_augment(features, nn, 1.5)
 
 
@@ -435,31 +436,52 @@ def train_tuned(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def build_and_train(spark: SparkSession, tables: str) -> DataFrame:
-    """Prepare (write daily history and features), then train and save the basic recipe."""
-    return train_basic(spark, tables)
-
+    """Write the daily history and feature tables, then train and save the basic recipe on them."""
+    from smogcast.plans import recipes
 
-# Recipes a serving job may train when a requested bundle has not been saved yet. The tuned
-# recipe's random searches are long-running and must be trained by its own job first.
-TRAINABLE_ON_DEMAND = ("basic", "fast", "improved", "final")
+    prepare_data(spark, tables)
+    features = prep.read_features(spark, _out(spark, tables, "prepared"))
+    return recipes.train_recipe(spark, features, recipes.BASIC, _out(spark, tables))
 
 
 def _store(spark: SparkSession, tables: str) -> str:
     return _out(spark, tables)
 
 
-def _ensure_bundle(spark: SparkSession, tables: str, recipe: str, artifact_path: str, allow=TRAINABLE_ON_DEMAND) -> str | None:
-    """Location of a saved bundle, training its recipe first when allowed and not yet saved."""
-    from smogcast.plans import training as tr
+def _ensure_bundles(spark: SparkSession, tables: str, artifacts: list[str]) -> dict[str, str]:
+    """Locations of saved bundles by artifact path; those not saved yet are trained first, and no others.
+
+    An artifact path reads ``models/<recipe>/<model>_model``. A model that cannot be trained is an error.
+    """
+    from smogcast.plans import recipes, training as tr
+
+    store = _store(spark, tables)
+    paths = {a: tr.artifact_location(store, a) for a in artifacts}
+    missing: dict[str, set[str]] = {}
+    for artifact, path in paths.items():
+        if not tr.bundle_exists(spark, path):
+            recipe, model = artifact.split("/")[-2:]
+            missing.setdefault(recipe, set()).add(model.removesuffix("_model"))
+    features = _stored_features(spark, tables) if missing else None
+    for recipe, names in missing.items():
+        if recipe != "tuned" and any("ensemble" in n for n in names):
+            _train(spark, tables, recipe)
+        else:
+            tuned = _tuned_settings(spark, tables) if recipe == "tuned" else None
+            recipes.train_models(spark, features, recipes.RECIPES[recipe], names, store, tuned)
+    for artifact, path in paths.items():
+        if not tr.bundle_exists(spark, path):
+            raise FileNotFoundError(f"training saved no bundle at {artifact}")
+    return paths
+
+
+def _tuned_settings(spark: SparkSession, tables: str) -> dict[str, dict]:
+    """The latest settings that a search chose for each tuned model, from the registry of runs."""
+    from smogcast.sources.model_runs import latest_valid_runs
 
-    path = tr.artifact_location(_store(spark, tables), artifact_path)
-    if tr.bundle_exists(spark, path):
-        return path
-    if recipe in allow:
-        _train(spark, tables, recipe)
-        if tr.bundle_exists(spark, path):
-            return path
-    return None
+    runs = latest_valid_runs(_runs(spark, tables)).where("recipe = 'tuned' and meta.metrics.best_params is not null")
+    rows = runs.select(F.lower("model_name").alias("name"), "meta.metrics.best_params").collect()
+    return {r["name"]: dict(r["best_params"]) for r in rows}
 
 
 def _run_names(spark: SparkSession, tables: str, run_id: int) -> tuple[str, list[str]]:
@@ -476,13 +498,16 @@ def _state(spark: SparkSession, tables: str, features: DataFrame) -> DataFrame:
     return serving.serving_state(features, _stored_history(spark, tables))
 
 
-def forecast_next_days(spark: SparkSession, tables: str) -> DataFrame:
+def forecast_next_days(
+    spark: SparkSession, tables: str, artifact: str = "models/basic/randomforest_model", days: int = 3
+) -> DataFrame:
+    """Forecast every station ``days`` days ahead with a saved model, which is trained first if it is missing."""
     from smogcast.plans import forecast, training as tr
 
     features = _stored_features(spark, tables)
-    path = _ensure_bundle(spark, tables, "basic", "models/basic/randomforest_model")
+    path = _ensure_bundles(spark, tables, [artifact])[artifact]
     bundle, meta = tr.load_bundle(spark, path)
-    return forecast.forecast_next_days(_state(spark, tables, features), bundle, meta["model_name"], 3)
+    return forecast.forecast_next_days(_state(spark, tables, features), bundle, meta["model_name"], days)
 
 
 def forecast_summary(spark: SparkSession, tables: str) -> DataFrame:
@@ -524,10 +549,8 @@ def batch_predict(spark: SparkSession, tables: str) -> DataFrame:
     if lookup is None:
         raise FileNotFoundError("no saved run is named RandomForest")
     run = lookup["r"]
-    recipe, names = _run_names(spark, tables, run["run_id"])
-    path = _ensure_bundle(spark, tables, recipe, run["artifact_path"])
-    if path is None:
-        raise FileNotFoundError(f"no bundle was saved at {run['artifact_path']}")
+    _, names = _run_names(spark, tables, run["run_id"])
+    path = _ensure_bundles(spark, tables, [run["artifact_path"]])[run["artifact_path"]]
     bundle, meta = tr.load_bundle(spark, path)
     features = feat.add_interactions(_stored_features(spark, tables))
     daily = _stored_history(spark, tables)
@@ -545,17 +568,16 @@ def serve_forecast_requests(spark: SparkSession, tables: str) -> DataFrame:
 
     requests = _requests(spark, tables)
     features = _stored_features(spark, tables)
-    window = forecast.feature_window(requests, features, _state(spark, tables, features))
+    # Each requested model scores its part of the window: build it once.
+    window = workspace.materialize(forecast.feature_window(requests, features, _state(spark, tables, features)))
     chosen = registry.select_model_bundle(requests, _runs(spark, tables)).where("found")
     artifacts = chosen.select("run_id", "model_name", "artifact_path").distinct().collect()
     daily = _stored_history(spark, tables)
+    paths = _ensure_bundles(spark, tables, [a["artifact_path"] for a in artifacts])
     parts = []
     for a in artifacts:
-        recipe, names = _run_names(spark, tables, a["run_id"])
-        path = _ensure_bundle(spark, tables, recipe, a["artifact_path"])
-        if path is None:
-            continue
-        bundle, meta = tr.load_bundle(spark, path)
+        _, names = _run_names(spark, tables, a["run_id"])
+        bundle, meta = tr.load_bundle(spark, paths[a["artifact_path"]])
         ids = chosen.where(F.col("run_id") == a["run_id"]).select("request_id")
         rows = explode_feature_map(window.join(ids, "request_id", "left_semi"), SERVING_FEATURES)
         scored = forecast.score_aligned(

@@ -36,14 +36,14 @@ def run_parallel(tasks: Sequence[Callable[[], object]], threads: int = FIT_THREA
         return list(pool.map(lambda t: t(), tasks))
 
 
-def training_partitions(n_rows: int, rows_per_partition: int = 100_000, maximum: int = 4096) -> int:
+def training_partitions(n_rows: int, rows_per_partition: int = 100_000) -> int:
     """Partitions for a training table: one per ``rows_per_partition`` rows.
 
     Tree and linear fits make one pass per iteration or tree level; small
     tables in many partitions pay task overhead on every pass, and large
     tables need enough partitions to spread over the cluster.
     """
-    return max(1, min(maximum, -(-n_rows // rows_per_partition)))
+    return max(1, -(-n_rows // rows_per_partition))
 
 
 class SplitRows:

@@ -106,6 +106,7 @@ def build_estimator(spec: ModelSpec, stats: LabelStats, features: str, label: st
             featureSubsetStrategy=str(p.get("max_features", "all")),
             bootstrap=True,
             seed=SEED,
+            cacheNodeIds=True,
             maxMemoryInMB=TREE_MEMORY_MB,
         )
         return est, unhonoured
@@ -131,6 +132,7 @@ def build_estimator(spec: ModelSpec, stats: LabelStats, features: str, label: st
             featureSubsetStrategy=str(colsample) if colsample and float(colsample) < 1 else "all",
             lossType="squared",
             seed=SEED,
+            cacheNodeIds=True,
             maxMemoryInMB=TREE_MEMORY_MB,
         )
         if colsample and float(colsample) < 1:

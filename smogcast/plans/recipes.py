@@ -49,8 +49,8 @@ class Recipe:
 
 BASIC = Recipe("basic", 0.2, True, False, False, False, "rmse", False, tr.MIN_TRAINING_ROWS)
 IMPROVED = Recipe("improved", 0.15, False, True, True, True, "r2", True, tr.MIN_TRAINING_ROWS)
-FAST = Recipe("fast", 0.10, False, True, True, True, "r2", True)
-FINAL = Recipe("final", 0.10, False, True, True, True, "r2", True)
+FAST = Recipe("fast", 0.10, False, True, True, True, "r2", False)
+FINAL = Recipe("final", 0.10, False, True, True, True, "r2", False)
 TUNED = Recipe("tuned", 0.15, False, True, True, True, "r2", False)
 RECIPES = {r.name: r for r in (BASIC, IMPROVED, FAST, FINAL, TUNED)}
 
@@ -109,10 +109,11 @@ def _best(names: list[str], metrics: dict[str, dict], by: str) -> str | None:
     return ranked[0][1] if ranked else None
 
 
-def train_recipe(
-    spark: SparkSession, features: DataFrame, recipe: Recipe, store: str, threads: int = fits.FIT_THREADS
-) -> DataFrame:
-    """Run one recipe over the pooled feature table and return its comparison table."""
+MODELS = {"basic": M.BASIC_MODELS, "improved": M.IMPROVED_MODELS, "fast": M.FAST_MODELS, "final": M.FINAL_MODELS}
+
+
+def _prepared(features: DataFrame, recipe: Recipe) -> tuple[fits.SplitRows, DataFrame, int, tr.Preprocessing]:
+    """The recipe's split rows, its training rows and their number, and the preprocessing fitted on them."""
     data = fits.SplitRows(features, recipe.test_fraction)
     if recipe.min_training_rows is not None:
         tr.require_training_rows(data.n_train, recipe.min_training_rows)
@@ -124,23 +125,68 @@ def train_recipe(
     inputs = _inputs(recipe)
     p = len(inputs) + (6 if recipe.interactions else 0)
     if recipe.name == "basic":
-        pre = tr.fit_preprocessing(train, inputs)
+        return data, train, n_train, tr.fit_preprocessing(train, inputs)
+    return data, train, n_train, tr.fit_preprocessing(
+        train, inputs, recipe.interactions, recipe.scaling, _k(recipe, p)
+    )
+
+
+def train_models(
+    spark: SparkSession, features: DataFrame, recipe: Recipe, names: set[str], store: str,
+    tuned: dict[str, dict] | None = None,
+) -> None:
+    """Fit and save single models of a recipe, by their lower-case names, without its other models.
+
+    ``tuned`` holds the settings that an earlier search chose for the tuned recipe's models, so that
+    no search runs again; that recipe's ensemble averages its two models. Other ensembles choose
+    their members by comparing them, so they need the whole recipe.
+    """
+    data, train, n_train, pre = _prepared(features, recipe)
+    if recipe.name == "tuned":
+        specs = [
+            M.ModelSpec("XGBoost_Tuned", "depthwise", tuned["xgboost_tuned"]),
+            M.ModelSpec("LightGBM_Tuned", "leafwise", tuned["lightgbm_tuned"]),
+        ]
     else:
-        pre = tr.fit_preprocessing(train, inputs, recipe.interactions, recipe.scaling, _k(recipe, p))
+        specs = MODELS[recipe.name]
+    whole = "ensemble_tuned" in names
+    fitted = fits.run_parallel([
+        lambda s=s: tr.fit_bundle(s, pre, train) for s in specs if whole or s.name.lower() in names
+    ])
+    if whole:
+        fitted.append(tr.combine_bundles("Ensemble_Tuned", fitted[:2], [1.0, 1.0], pre))
+    missing = names - {f.name.lower() for f in fitted}
+    if missing:
+        raise ValueError(f"the recipe {recipe.name} has no single model named {', '.join(sorted(missing))}")
+    metrics = score_models(fitted, train, data.test)
+    for f in fitted:
+        _save(spark, store, recipe, f, pre, metrics[f.name], n_train, data.n_test)
+
 
-    fitted: list[tr.FittedModel] = []
+def _save(spark, store, recipe: Recipe, f: tr.FittedModel, pre: tr.Preprocessing, metrics: dict, n_train, n_test) -> None:
+    tr.save_bundle(spark, f, tr.bundle_path(store, recipe.name, f.name), {
+        "model_name": f.name,
+        "recipe": recipe.name,
+        "feature_names": list(pre.selected),
+        "input_features": list(pre.inputs),
+        "metrics": metrics,
+        "training_samples": int(n_train),
+        "test_samples": int(n_test),
+        "random_seed": M.SEED,
+        "uses_scaling": pre.uses_scaling,
+        "uses_feature_selection": pre.uses_selection,
+        "unhonoured_settings": f.unhonoured,
+    })
+
+
+def train_recipe(
+    spark: SparkSession, features: DataFrame, recipe: Recipe, store: str, threads: int = fits.FIT_THREADS
+) -> DataFrame:
+    """Run one recipe over the pooled feature table and return its comparison table."""
+    data, train, n_train, pre = _prepared(features, recipe)
     cv: dict[str, dict] = {}
     best_params: dict[str, dict] = {}
-    if recipe.name == "basic":
-        specs = M.BASIC_MODELS
-    elif recipe.name == "improved":
-        specs = M.IMPROVED_MODELS
-    elif recipe.name == "fast":
-        specs = M.FAST_MODELS
-    elif recipe.name == "final":
-        specs = M.FINAL_MODELS
-    else:
-        specs = []
+    specs = MODELS.get(recipe.name, [])
 
     tasks = [_safe(lambda s=s: tr.fit_bundle(s, pre, train), recipe.skip_failures) for s in specs]
     if recipe.name == "improved":
@@ -172,6 +218,10 @@ def train_recipe(
             metrics[ensemble_name] = ens_metrics
             fitted.append(ens)
 
+    for name, own in metrics.items():
+        own.update(cv.get(name, {}))
+        if name in best_params:
+            own["best_params"] = best_params[name]
     names = [f.name for f in fitted]
     best = _best(names, metrics, recipe.best_by)
     rows = []
@@ -189,20 +239,7 @@ def train_recipe(
         if recipe.name == "tuned":
             row["best_params"] = best_params.get(f.name)
         rows.append(row)
-        meta = {
-            "model_name": f.name,
-            "recipe": recipe.name,
-            "feature_names": list(pre.selected),
-            "input_features": list(pre.inputs),
-            "metrics": dict(m, **cv.get(f.name, {}), **({"best_params": best_params[f.name]} if f.name in best_params else {})),
-            "training_samples": int(n_train),
-            "test_samples": int(data.n_test),
-            "random_seed": M.SEED,
-            "uses_scaling": pre.uses_scaling,
-            "uses_feature_selection": pre.uses_selection,
-            "unhonoured_settings": f.unhonoured,
-        }
-        tr.save_bundle(spark, f, tr.bundle_path(store, recipe.name, f.name), meta)
+        _save(spark, store, recipe, f, pre, m, n_train, data.n_test)
     write_comparison(spark, store, recipe, best, metrics, pre, n_train, data.n_test)
     return result_frame(spark, rows, recipe)
 
@@ -236,12 +273,9 @@ def cross_validate_models(specs, pre: tr.Preprocessing, train: DataFrame, thread
         (lambda s=s, f=f: (s.name, f, tr.fit_bundle(s, pre, folded.where(F.col("fold") != f))))
         for s in specs for f in range(k)
     ]
-    results = fits.run_parallel([_safe(t, True) for t in tasks], threads)
+    results = fits.run_parallel(tasks, threads)
     parts = []
-    for res in results:
-        if res is None:
-            continue
-        name, f, m = res
+    for name, f, m in results:
         parts.append(
             m.bundle.transform(folded.where(F.col("fold") == f)).select(
                 F.lit(name).alias("model_name"), F.lit(f).alias("fold"), F.col(TARGET).alias("label"), "prediction"

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from smogcast.operators import splits, stats
 from smogcast.plans.models import SEED, LabelStats, ModelSpec, build_estimator, label_stats
 from smogcast.schema import INTERACTION_PAIRS, KEY, TARGET
+from smogcast.workspace import exists
 
 IMPUTED = "imp__"
 SCALED = "scl__"
@@ -240,11 +241,8 @@ def load_bundle(spark: SparkSession, path: str) -> tuple[PipelineModel, dict]:
 
 
 def bundle_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.text(os.path.join(path, "metadata")).first()
-        return True
-    except Exception:
-        return False
+    """Whether a training job saved a bundle at ``path``; its metadata is written last."""
+    return exists(spark, os.path.join(path, "metadata", "_SUCCESS"))
 
 
 def _clean_json(x):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from smogcast.schema import MEASUREMENTS
 
 # Reading hours must be written exactly like 2024-05-03 13:00:00.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 REQUIRED_COLUMNS = ("timestamp", "pm2_5")
 

@@ -54,7 +54,7 @@ def stream_daily_history(
     """Run the stream over every reading available now and return the stored history."""
     schema = spark.read.parquet(readings_path).schema
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(
-        _as_stream_path(readings_path)
+        _as_stream_path(spark, readings_path)
     )
     history_path = os.path.join(output_dir, "history")
     query = start_daily_history_stream(
@@ -76,9 +76,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _as_stream_path(path: str) -> str:
+def _as_stream_path(spark: SparkSession, path: str) -> str:
     """A file stream reads folders; a single Parquet file is read through a one-file glob."""
-    if os.path.isfile(path):
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(found).isFile():
         head, tail = os.path.split(path)
         return os.path.join(head, tail[:-1] + "[" + tail[-1] + "]")
     return path

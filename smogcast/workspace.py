@@ -2,8 +2,7 @@
 
 Jobs write under the session's shared checkpoint folder
 (``spark.checkpoint.dir``), which a cluster points at storage every executor
-can reach. When a session has none, the SQL warehouse folder is used and set
-as the checkpoint folder, so that later ``checkpoint()`` calls work too.
+can reach. It is set when the session is built.
 """
 
 from __future__ import annotations
@@ -21,9 +20,9 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for this session, from ``spark.checkpoint.dir`` when set."""
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_smogcast"
-        spark.conf.set(CHECKPOINT_CONF, root)
+        raise ValueError(
+            f"set {CHECKPOINT_CONF} when building the session, to a folder that the driver and all executors share"
+        )
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd-checkpoints")
     return root.rstrip("/")
@@ -31,7 +30,9 @@ def shared_root(spark: SparkSession) -> str:
 
 def dataset_root(spark: SparkSession, tables_dir: str) -> str:
     """Output folder for jobs over one input folder; reruns overwrite their own outputs."""
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(tables_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    tag = hashlib.sha1(fs.makeQualified(path).toString().encode()).hexdigest()[:12]
     return f"{shared_root(spark)}/smogcast/{tag}"
 
 
@@ -54,17 +55,17 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """A short tag of a file or folder's total size and latest modification time."""
+    """A short tag of the names, sizes and modification times of a table's files."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(conf)
-    size = fs.getContentSummary(p).getLength()
-    latest = 0
+    files = []
     it = fs.listFiles(p, True)
     while it.hasNext():
-        latest = max(latest, it.next().getModificationTime())
-    return hashlib.sha1(f"{size}:{latest}".encode()).hexdigest()[:12]
+        f = it.next()
+        files.append(f"{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(files)).encode()).hexdigest()[:12]
 
 
 def exists(spark: SparkSession, path: str) -> bool:
