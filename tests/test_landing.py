@@ -60,3 +60,38 @@ def test_empty_folder_and_missing_columns_fail(spark, scratch):
         landing.land_measurement_files(spark, files(spark, [("landing/x.txt", "a\n")]), scratch)
     with pytest.raises(landing.NoLandingFilesError):
         landing.land_measurement_files(spark, files(spark, [("landing/x.csv", "station,pm2_5\nS,1\n")]), scratch)
+
+
+def test_timestamp_with_a_trailing_newline_is_rejected(spark):
+    from smogcast.sources.readings import parse_reading_time
+
+    rows = spark.createDataFrame([("2024-05-03 13:00:00",), ("2024-05-03 13:00:00\n",)], "t string")
+    assert [r[0] is None for r in rows.select(parse_reading_time("t")).collect()] == [False, True]
+
+
+def test_a_manifest_that_cannot_be_read_is_an_error(spark, scratch):
+    import os
+
+    from smogcast.sources import landing
+
+    # A made-up file with one reading.
+    text = "station,timestamp,pm2_5\nA,2024-05-03 13:00:00,5\n"
+    files = spark.createDataFrame(
+        [("landing/a.csv", None, len(text), text)], "path string, modified_at timestamp, size_bytes long, content string"
+    )
+    assert landing.land_measurement_files(spark, files, scratch).count() == 1
+    manifest = os.path.join(scratch, "_manifest")
+    with open(os.path.join(manifest, "broken.parquet"), "w") as broken:
+        broken.write("no parquet")
+    with pytest.raises(Exception, match="broken.parquet|not a Parquet file"):
+        landing.land_measurement_files(spark, files, scratch).count()
+
+
+def test_files_without_known_columns_are_still_read(spark):
+    from smogcast.sources import landing
+
+    files = spark.createDataFrame([("landing/a.csv", "x,y\n1,2\n")], "path string, content string")
+    landing.require_files(files)
+    assert landing.read_measurements(files).count() == 1
+    with pytest.raises(landing.NoLandingFilesError):
+        landing.require_files(files.where("false"))
