@@ -22,7 +22,8 @@ ROW_BYTES = 16
 PROBES = 32
 #: Keys are from 0 to 2**KEY_BITS - 1. The upper bits come from the text, the others from the id.
 KEY_BITS, ID_BITS = 62, 24
-#: The shards are dealt out in pieces of the key range, so that no task holds a whole shard.
+#: The shards are dealt out in pieces of the key range, so that a task holds a whole shard only if copies of one
+#: text fill it.
 PIECE_BITS = 10
 
 
