@@ -1,11 +1,9 @@
 """Fitted column statistics: median imputation, robust scaling, univariate scores, k-best.
 
-Fitting reduces a table to a handful of numbers per column in one aggregate
-(partial aggregates per partition, one small final merge); only those numbers
+Fitting reduces a table to a handful of numbers per column; only those numbers
 reach the driver, and applying them is a plain projection with literals.
-Quantiles interpolate linearly between order statistics (``percentile``); the
-approximate variant uses ``percentile_approx`` for tables too large for exact
-percentiles.
+Quantiles interpolate linearly between order statistics; the approximate
+variant takes them from ``percentile_approx`` in a single aggregate.
 """
 
 from __future__ import annotations
@@ -18,6 +16,7 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smogcast.operators.quantiles import column_quantiles
 from smogcast.schema import TARGET
 
 # Rank error of approximate quantiles: 1 / accuracy of the n values.
@@ -26,10 +25,7 @@ APPROX_ACCURACY = 10000
 
 def fit_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """Interpolated median of each column's non-null values (None when it has none)."""
-    if not columns:
-        return {}
-    row = df.agg(*[F.median(F.col(c)).alias(c) for c in columns]).first()
-    return {c: (None if row[c] is None else float(row[c])) for c in columns}
+    return {c: q and q[0] for c, q in column_quantiles(df, columns, [0.5]).items()}
 
 
 def apply_medians(df: DataFrame, medians: Mapping[str, float | None]) -> DataFrame:
@@ -75,13 +71,13 @@ def _num(x: float) -> str:
 
 
 def fit_robust_scaling(df: DataFrame, columns: Sequence[str], approximate: bool = False) -> RobustScaling:
-    """Fit median and interquartile range per column in one aggregate."""
+    """Fit median and interquartile range per column."""
     probs = [0.25, 0.5, 0.75]
     if approximate:
         aggs = [F.percentile_approx(F.col(c).cast("double"), probs, APPROX_ACCURACY).alias(c) for c in columns]
+        row = df.agg(*aggs).first()
     else:
-        aggs = [F.percentile(F.col(c).cast("double"), probs).alias(c) for c in columns]
-    row = df.agg(*aggs).first()
+        row = column_quantiles(df, columns, probs)
     centre, divisor = {}, {}
     for c in columns:
         q = row[c]

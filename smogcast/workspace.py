@@ -46,11 +46,13 @@ def materialize(df: DataFrame) -> DataFrame:
     Used between stages that reference one result several times, so that it
     is neither recomputed per reference nor lost with an executor. The result
     is written as Parquet (columnar, compressed) under a fresh folder of its
-    own and read back.
+    own and read back. The folder is deleted when the session's process ends.
     """
     spark = df.sparkSession
     path = f"{shared_root(spark)}/smogcast/_materialized/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.parquet(path)
 
 

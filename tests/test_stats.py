@@ -1,7 +1,8 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from smogcast.operators import splits, stats
+from smogcast.operators import quantiles, splits, stats
 
 
 def test_median_interpolates(spark):
@@ -53,3 +54,17 @@ def test_chronological_split_per_station(spark):
     df = spark.range(10).select(F.lit("A").alias("station"), F.date_add(F.lit("2024-01-01").cast("date"), F.col("id").cast("int")).alias("date"))
     rows = splits.chronological_split(df, 0.2).orderBy("date").collect()
     assert [r["split"] for r in rows] == ["train"] * 8 + ["test"] * 2
+
+
+def test_exact_quantiles_equal_numpy_in_every_group(spark):
+    random = np.random.default_rng(3)
+    groups = {
+        "one": [4.0], "two": [1.0, 8.0], "same": [2.0] * 50, "few": [1.0, 1.0, 2.0, 5.0, 9.0, 9.0],
+        "many": random.normal(size=4001).round(3).tolist(), "skewed": [0.0] * 900 + random.random(301).tolist(),
+    }
+    rows = [(name, v) for name, values in groups.items() for v in [*values, None]] + [("none", None)]
+    found = quantiles.exact_quantiles(spark.createDataFrame(rows, "name string, value double"), ["name"], [0.0, 0.25, 0.5, 0.75, 1.0])
+    got = {r["name"]: r["quantiles"] for r in found.collect()}
+    assert got.keys() == groups.keys()
+    for name, values in groups.items():
+        assert got[name] == pytest.approx(np.quantile(values, [0.0, 0.25, 0.5, 0.75, 1.0]), abs=1e-12)
