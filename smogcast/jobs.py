@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogcast import workspace
-from smogcast.operators import augment, counts, neighbours, registry, serving, splits, stats
+from smogcast.operators import augment, counts, neighbours, registry, sensor_quality, serving, splits, stats
 from smogcast.operators import daily as daily_ops
 from smogcast.operators import features as feat
 from smogcast.plans import models
@@ -607,3 +607,90 @@ def serve_forecast_requests(spark: SparkSession, tables: str) -> DataFrame:
 def similar_days_across_stations(spark: SparkSession, tables: str) -> DataFrame:
     features = _stored_features(spark, tables)
     return neighbours.similar_days_across_stations(_scaled_wide(features), FEATURES)
+
+
+def sensor_quality_report(spark: SparkSession, tables: str) -> DataFrame:
+    return sensor_quality.sensor_quality_report(_readings(spark, tables))
+
+
+def hazard_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """Spells of predicted hazardous air on the test days; written, replacing those of an earlier run."""
+    from smogcast.plans import evaluation
+
+    path = _out(spark, tables, "hazard_alerts")
+    test = fit_random_forest(spark, tables).where("split = 'test'")
+    evaluation.hazard_episodes(test).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def train_with_baseline(spark: SparkSession, tables: str) -> DataFrame:
+    """The basic recipe with a model that repeats today's AQI; ``skill`` is what a model gains on it."""
+    from smogcast.plans import evaluation, recipes
+
+    name = "Persistence"
+    scores = recipes.train_recipe(
+        spark, _stored_features(spark, tables), recipes.BASIC, _out(spark, tables, "with_baseline"),
+        added={name: evaluation.persistence()},
+    )
+    baseline = scores.where(F.col("model_name") == name).first()["test_rmse"]
+    return scores.withColumn("skill", 1 - F.try_divide("test_rmse", F.lit(baseline)))
+
+
+def compare_feature_settings(spark: SparkSession, tables: str) -> DataFrame:
+    from smogcast.plans import evaluation
+
+    return evaluation.compare_feature_settings(
+        spark, _stored_history(spark, tables), lags=(3, 7, 14), windows=((3, 7), (3, 7, 14))
+    )
+
+
+def compare_model_forecasts(
+    spark: SparkSession, tables: str, names: list[str] | None = None, days: int = 7
+) -> DataFrame:
+    """Forecasts of the basic recipe's models, all or those named in any case, side by side."""
+    from smogcast.plans import evaluation, training as tr
+
+    saved = {m.name.lower(): m.name for m in models.BASIC_MODELS}
+    asked = [n.lower() for n in names] if names else list(saved)
+    unknown = sorted(set(asked) - set(saved))
+    if unknown:
+        raise ValueError(f"no model is named {', '.join(unknown)}; there are {', '.join(saved.values())}")
+    paths = _ensure_bundles(spark, tables, [f"models/basic/{n}_model" for n in asked])
+    bundles = {saved[n]: tr.load_bundle(spark, path)[0] for n, path in zip(asked, paths.values(), strict=True)}
+    state = workspace.materialize(_state(spark, tables, _stored_features(spark, tables)))
+    return evaluation.compare_forecasts(state, bundles, days)
+
+
+def forecast_accuracy_backtest(spark: SparkSession, tables: str) -> DataFrame:
+    """Errors of three-day forecasts replayed from every test day, with only what was known on that day."""
+    from smogcast.plans import evaluation, forecast, training as tr
+
+    artifact = "models/basic/randomforest_model"
+    bundle, meta = tr.load_bundle(spark, _ensure_bundles(spark, tables, [artifact])[artifact])
+    daily = _stored_history(spark, tables)
+    states = workspace.materialize(evaluation.states_in_the_past(_stored_features(spark, tables), daily))
+    return evaluation.forecast_errors(forecast.forecast_next_days(states, bundle, meta["model_name"]), daily)
+
+
+def forecast_by_city(spark: SparkSession, tables: str) -> DataFrame:
+    """Three-day forecasts for cities: all readings of a city's registered stations form one series."""
+    from smogcast.plans import forecast, recipes, training as tr
+
+    stations = spark.read.parquet(workspace.table_path(tables, "stations"))
+    # A trimmed code holds no line break at its end, so the first one parts code and city.
+    city = F.concat(F.upper(F.trim("country_code")), F.lit("\n"), F.lower(F.trim("city")))
+    readings = (
+        _readings(spark, tables).join(stations.select("station", city.alias("_city")), "station")
+        .withColumn("station", F.col("_city")).drop("_city")
+    )
+    store = _out(spark, tables, "cities")
+    prep.prepare_data(spark, readings, store)
+    features, daily = prep.read_features(spark, store), prep.read_history(spark, store)
+    recipes.train_models(spark, features, recipes.BASIC, {"randomforest"}, store)
+    bundle, meta = tr.load_bundle(spark, tr.bundle_path(store, "basic", "RandomForest"))
+    predicted = forecast.forecast_next_days(serving.serving_state(features, daily), bundle, meta["model_name"])
+    latest = features.groupBy("station").agg(F.max_by("aqi", "date").alias("latest_aqi"))
+    part = F.split("station", "\n", 2)
+    return predicted.join(latest, "station").select(
+        part[0].alias("country_code"), part[1].alias("city"), "step", "date", "latest_aqi", "prediction"
+    )

@@ -62,19 +62,31 @@ def feature_columns(
     return cols
 
 
-def all_day_features(daily: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
+def all_day_features(
+    daily: DataFrame,
+    keys: Sequence[str] = (KEY,),
+    max_lag: int = MAX_LAG,
+    rolling_windows: Sequence[int] = ROLLING_WINDOWS,
+) -> DataFrame:
     """Every daily row with its features and label, before incomplete rows are dropped."""
-    cols = feature_columns(keys)
-    return daily.select(*keys, "date", *[cols[n].alias(n) for n in FEATURES + [TARGET]])
+    cols = feature_columns(keys, max_lag, rolling_windows)
+    return daily.select(*keys, "date", *[c.alias(n) for n, c in cols.items()])
 
 
-def supervised_features(daily: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
-    """The feature table: one row per station-day with all 62 features and a known label.
+def supervised_features(
+    daily: DataFrame,
+    keys: Sequence[str] = (KEY,),
+    max_lag: int = MAX_LAG,
+    rolling_windows: Sequence[int] = ROLLING_WINDOWS,
+) -> DataFrame:
+    """The feature table: one row per station-day with all features and a known label.
 
-    Rows with any missing value are dropped: a station's first seven days, its
-    last day (no next day yet) and the days near a day without a value.
+    There are 62 features with the default lags and windows. Rows with any missing value are dropped:
+    a station's first ``max_lag`` days (at least seven), its last day (no next day yet) and the days
+    near a day without a value.
     """
-    return all_day_features(daily, keys).dropna(how="any", subset=["date"] + FEATURES + [TARGET])
+    rows = all_day_features(daily, keys, max_lag, rolling_windows)
+    return rows.dropna(how="any", subset=[c for c in rows.columns if c not in keys])
 
 
 def latest_training_form_rows(daily: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:

@@ -16,8 +16,10 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -179,10 +181,23 @@ def _save(spark, store, recipe: Recipe, f: tr.FittedModel, pre: tr.Preprocessing
     })
 
 
+def _added_model(name: str, stage: Estimator | Transformer, pre: tr.Preprocessing, train: DataFrame) -> tr.FittedModel:
+    """A caller's own regressor behind the recipe's preprocessing; an estimator is fitted first."""
+    if isinstance(stage, Estimator):
+        stage = stage.fit(PipelineModel(stages=list(pre.stages)).transform(train))
+    return tr.FittedModel(name, None, PipelineModel(stages=[*pre.stages, stage]))
+
+
 def train_recipe(
-    spark: SparkSession, features: DataFrame, recipe: Recipe, store: str, threads: int = fits.FIT_THREADS
+    spark: SparkSession, features: DataFrame, recipe: Recipe, store: str, threads: int = fits.FIT_THREADS,
+    added: Mapping[str, Estimator | Transformer] | None = None,
 ) -> DataFrame:
-    """Run one recipe over the pooled feature table and return its comparison table."""
+    """Run one recipe over the pooled feature table and return its comparison table.
+
+    ``added`` holds further regressors by name. Each reads the assembled column ``training.VECTOR`` or
+    the feature columns, learns from ``schema.TARGET`` if it is an estimator, and writes ``prediction``. It is scored,
+    ranked and saved like the recipe's models, but joins no ensemble.
+    """
     data, train, n_train, pre = _prepared(features, recipe)
     cv: dict[str, dict] = {}
     best_params: dict[str, dict] = {}
@@ -218,6 +233,11 @@ def train_recipe(
             metrics[ensemble_name] = ens_metrics
             fitted.append(ens)
 
+    if added:
+        own_models = [_added_model(name, stage, pre, train) for name, stage in added.items()]
+        metrics.update(score_models(own_models, train, data.test))
+        fitted += own_models
+
     for name, own in metrics.items():
         own.update(cv.get(name, {}))
         if name in best_params:
@@ -246,7 +266,6 @@ def train_recipe(
 
 def stacking_bundle(pre: tr.Preprocessing, train: DataFrame) -> tr.FittedModel:
     """Ridge (alpha 0.1) over 5-fold out-of-fold member predictions; members refitted on all rows."""
-    from pyspark.ml import PipelineModel
     from pyspark.ml.feature import VectorAssembler
 
     specs = M.VOTING_MEMBERS
