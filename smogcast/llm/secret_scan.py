@@ -70,9 +70,18 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     spans = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    known = sorted((start, end) for start, _, end in spans)
+    # Known spans joined where they overlap; both they and the candidates are passed from left to right.
+    known: list[list[int]] = []
+    for start, end in sorted((start, end) for start, _, end in spans):
+        if known and start < known[-1][1]:
+            known[-1][1] = max(known[-1][1], end)
+        else:
+            known.append([start, end])
+    passed = 0
     for m in _CANDIDATE.finditer(text):
-        if any(start < m.end() and m.start() < end for start, end in known) or ALLOWED.fullmatch(m[0]):
+        while passed < len(known) and known[passed][1] <= m.start():
+            passed += 1
+        if (passed < len(known) and known[passed][0] < m.end()) or ALLOWED.fullmatch(m[0]):
             continue
         threshold = next(bits for form, bits in CLASSES if form.fullmatch(m[0]))
         if window_entropy(m[0]) >= threshold:
