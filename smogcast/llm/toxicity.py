@@ -179,13 +179,18 @@ def toxicity_scores(docs: DataFrame, network: Network) -> DataFrame:
     return docs.mapInArrow(score, T.StructType([*docs.schema.fields, T.StructField("score", T.DoubleType())]))
 
 
-def language_thresholds(scored: DataFrame, precision: float = 0.95, least_rows: int = 50) -> dict[str | None, float]:
+def language_thresholds(
+    scored: DataFrame, precision: float = 0.95, least_rows: int = 50, least_toxic: int = 20
+) -> dict[str | None, float]:
     """The lowest score from which on enough of a language's labelled documents are toxic.
 
     `scored` has `lang`, `score` and `toxic`. Scores are counted in hundredths, so the result needs
-    one small row for each language and hundredth. A language with fewer than `least_rows` labelled
-    documents gets the threshold of all languages together, whose key is the empty string; if no
-    score is precise enough, nothing of that language is rejected.
+    one small row for each language and hundredth. The threshold of all languages together has the
+    empty string as its key. It also holds for a language in which no score is precise enough.
+
+    Fewer than `least_rows` labelled or `least_toxic` toxic documents cannot show such a precision.
+    Their language gets the threshold of all languages, or that of its own most precise score if it
+    is lower. If no score is precise enough over all languages, their most precise one is taken.
     """
     steps = scored.groupBy("lang", F.floor(F.col("score") * 100).cast("int").alias("step")).agg(
         F.count("*").alias("rows"), F.sum("toxic").alias("toxic")
@@ -195,14 +200,32 @@ def language_thresholds(scored: DataFrame, precision: float = 0.95, least_rows:
         counted.setdefault(lang, np.zeros((101, 2)))[step] += (rows, toxic)
         if lang != "":
             counted[""][step] += (rows, toxic)
-    thresholds = {}
-    for lang, table_ in counted.items():
-        above = (table_ if table_[:, 0].sum() >= least_rows else counted[""])[::-1].cumsum(0)[::-1]
-        good = np.flatnonzero((above[:, 0] > 0) & (above[:, 1] >= precision * above[:, 0]))
-        thresholds[lang] = good[0] / 100 if len(good) else 2.0
+    above = {lang: table_[::-1].cumsum(0)[::-1] for lang, table_ in counted.items()}
+    overall = above[""][:, 1] / np.maximum(above[""][:, 0], 1)
+    good = np.flatnonzero((overall >= precision) & (above[""][:, 1] > 1))
+    common = good[0] / 100 if len(good) else _most_precise(above[""])
+    thresholds: dict[str | None, float] = {"": common}
+    del above[""]
+    for lang, own in above.items():
+        if own[0, 0] < least_rows or own[0, 1] < least_toxic:
+            thresholds[lang] = min(common, _most_precise(own))
+            continue
+        # Ten documents as precise as those of all languages are added, so that no single one decides.
+        good = np.flatnonzero((own[:, 1] + 10 * overall) / (own[:, 0] + 10) >= precision)
+        thresholds[lang] = good[0] / 100 if len(good) else common
     return thresholds
 
 
+def _most_precise(above: np.ndarray) -> float:
+    """The score from which on the largest share is toxic: two documents at least, and more than half.
+
+    One average document is added, so that of equal shares that of more documents counts.
+    """
+    rows, toxic = above.T
+    share = np.where(toxic > 1, (toxic + toxic[0] / max(rows[0], 1)) / (rows + 1), 0)
+    return share.argmax() / 100 if share.max() > 0.5 else 2.0
+
+
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Drop the documents that are toxic by their language's threshold.
 
