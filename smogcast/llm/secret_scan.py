@@ -31,15 +31,17 @@ WINDOW = 20
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
 #: Character classes, tried in this order, with the entropy in bits that a window must reach.
 CLASSES = (
-    (re.compile(r"[A-Za-z]+"), 4.2),
+    (re.compile(r"[A-Za-z]+"), 4.0),
     (re.compile(r"[0-9A-Fa-f]+"), 3.0),
     (re.compile(r"[A-Za-z0-9]+"), 3.5),
     (re.compile(r".+"), 3.7),
 )
+#: A word in one case, capitalised or in camel case, abbreviations included. Longer runs of one case are no words.
+_WORD = r"(?:[A-Z]{1,19}|[A-Z]{0,8}[a-z]{1,19}(?:[A-Z]{1,8}[a-z]{2,19})*[A-Z]{0,8})"
 #: Forms of random-looking strings that are public: UUIDs, dates and numbers, words joined by marks,
 #: paths, and the placeholders of manuals.
 ALLOWED = re.compile(
-    r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|[0-9+/_=-]+|[A-Za-z]*([+/_=-]+([A-Za-z]+|[0-9]{1,4}))*[+/_=-]*"
+    rf"[0-9A-Fa-f]{{8}}(-[0-9A-Fa-f]{{4}}){{3}}-[0-9A-Fa-f]{{12}}|[0-9+/_=-]+|{_WORD}?([+/_=-]+({_WORD}|[0-9]{{1,4}}))*[+/_=-]*"
     r"|.*(EXAMPLE|example|XXXX|xxxx|abcdefgh|ABCDEFGH|12345678).*"
 )
 
@@ -48,7 +50,7 @@ _SPANS = "id long, spans array<struct<kind:string,start:int,end:int>>"
 
 def window_entropy(text: str, width: int = WINDOW) -> float:
     """Largest Shannon entropy, in bits, of any `width` neighbouring characters."""
-    terms = [n * math.log2(n) if n else 0.0 for n in range(width + 1)]
+    terms = [n * math.log2(n) if n else 0.0 for n in range(width + 2)]
     counts: Counter[str] = Counter()
     total = least = 0.0
     for i, char in enumerate(text):
