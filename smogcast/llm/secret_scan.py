@@ -36,6 +36,7 @@ CLASSES = (
     (re.compile(r"[A-Za-z0-9]+"), 3.5),
     (re.compile(r".+"), 3.7),
 )
+_MARKS = "+/_=-"
 #: A word in one case, capitalised or in camel case, abbreviations included. Longer runs of one case are no words.
 _WORD = r"(?:[A-Z]{1,19}|[A-Z]{0,8}[a-z]{1,19}(?:[A-Z]{1,8}[a-z]{2,19})*[A-Z]{0,8})"
 #: Forms of random-looking strings that are public: UUIDs, dates and numbers, words joined by marks,
@@ -83,14 +84,27 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     for m in _CANDIDATE.finditer(text):
         while passed < len(known) and known[passed][1] <= m.start():
             passed += 1
-        if (passed < len(known) and known[passed][0] < m.end()) or ALLOWED.fullmatch(m[0]):
-            continue
-        threshold = next(bits for form, bits in CLASSES if form.fullmatch(m[0]))
-        if window_entropy(m[0]) >= threshold:
-            spans.append((m.start(), 3, m.end()))
+        for start, end in _outside(text, m.start(), m.end(), known, passed):
+            part = text[start:end]
+            if len(part) < WINDOW or ALLOWED.fullmatch(part):
+                continue
+            threshold = next(bits for form, bits in CLASSES if form.fullmatch(part))
+            if window_entropy(part) >= threshold:
+                spans.append((start, 3, end))
     return [(KINDS[kind], start, end) for start, kind, end in sorted(spans)]
 
 
+def _outside(text: str, start: int, end: int, known: list[list[int]], first: int) -> Iterator[tuple[int, int]]:
+    """Parts of a candidate between the known spans from number `first` on, without the marks beside these."""
+    while first < len(known) and known[first][0] < end:
+        before = text[start : max(start, known[first][0])].rstrip(_MARKS)
+        yield start, start + len(before)
+        start = min(end, known[first][1])
+        start = end - len(text[start:end].lstrip(_MARKS))
+        first += 1
+    yield start, end
+
+
 def secret_spans(docs: DataFrame) -> DataFrame:
     """Find the secrets in the whole text of every row.
 
