@@ -6,6 +6,7 @@ Each stage takes the documents that the one before it kept, and is written befor
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from smogcast.llm.decontamination import benchmark_leaks
 from smogcast.llm.mixing import mix_sources
 from smogcast.llm.near_duplicates import near_duplicates
 from smogcast.llm.sharding import shard_by_bytes
-from smogcast.llm.tables import table
+from smogcast.llm.tables import settle, table
 from smogcast.llm.toxicity import without_toxic
 
 
@@ -25,12 +26,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document, that with the lowest id, of each group of near duplicates."""
-    return _without(docs, near_duplicates(docs).where(~F.col("kept")))
+    return _without(docs, lambda rows: near_duplicates(rows).where(~F.col("kept")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold an item of the table `benchmark`."""
-    return _without(docs, benchmark_leaks(docs, table(spark, folder, "benchmark")))
+    return _without(docs, lambda rows: benchmark_leaks(rows, table(spark, folder, "benchmark")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -66,5 +67,22 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     return STAGES[-1][1](spark, docs, folder)
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def _without(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Drop the rows whose `doc_id` is in the result of `find`, which gets `text` and an id for each single row."""
+    rows = _with_row_ids(docs)
+    dropped = find(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"))
+    return rows.join(dropped.distinct(), "_row", "left_anti").select(*docs.columns)
+
+
+def _with_row_ids(docs: DataFrame) -> DataFrame:
+    """Add `_row`, which differs between all rows and has the order of `doc_id`; rows without an id come last.
+
+    It is `doc_id` itself unless ids repeat or are missing.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return docs.withColumn("_row", F.col("doc_id"))
+    # Stored, because a second computation could number the rows in another way.
+    placed = settle(docs.withColumn("_place", F.monotonically_increasing_id()))
+    ordered = placed.select("doc_id", "_place").orderBy(F.col("doc_id").asc_nulls_last(), "_place")
+    numbers = settle(ordered.select("_place", F.monotonically_increasing_id().alias("_row")))
+    return placed.join(numbers, "_place").drop("_place")
