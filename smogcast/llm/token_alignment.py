@@ -9,12 +9,14 @@ the two vocabularies, whatever the number of documents.
 
 from __future__ import annotations
 
+import gc
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 from hashlib import sha256
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,17 +32,24 @@ ALIGNED_SCHEMA = "doc_id long, a array<int>, b array<int>, a_last array<int>, b_
 COUNTED_SCHEMA = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, pairs array<long>, links array<int>"
 
 
+# A space between two visible characters: both tokenizers start a new token there, whatever surrounds it.
+WORD_BORDER = re.compile(r" (?<=\S )(?=\S)")
+KNOWN_WORDS = 400_000
+WORDS_AT_ONCE = 1_000
+
+
 @dataclass
 class Alignment:
-    """Token ids of both sides, and for each group the place of its last token on either side."""
+    """Token ids of both sides, and for each group its last token's place on either side and its last byte's end."""
 
     a: np.ndarray
     b: np.ndarray
     a_last: np.ndarray
     b_last: np.ndarray
+    ends: np.ndarray
 
 
-NOTHING = Alignment(*[np.zeros(0, dtype=np.int64)] * 4)
+NOTHING = Alignment(*[np.zeros(0, dtype=np.int64)] * 5)
 
 
 class Aligner:
@@ -58,6 +67,9 @@ class Aligner:
         self.b_bytes = [_piece_bytes(self._b, n) for n in range(self._b.get_piece_size())]
         self._a_sizes = np.array([len(t) for t in self.a_bytes])
         self._b_sizes = np.array([len(t) for t in self.b_bytes])
+        # Pieces that go on behind a space would make the tokens of a word depend on the words before it.
+        if any(b" " in t.lstrip(b" ") for t in self.b_bytes):
+            raise ValueError(f"{pieces} has pieces with a space inside")
         # Each id as text, followed by the mark between tokens or the one at the end of its side of a group.
         self._written = [f"{n}{mark}" for n in range(len(self.a_bytes)) for mark in ",|"]
         self._written += [f"{n}{mark}" for n in range(len(self.b_bytes)) for mark in ",;"]
@@ -86,7 +98,7 @@ class Aligner:
         b_ends = _refine(b_spans[1] + 1, b_inside, self._b_sizes[b])
         at = np.minimum(np.searchsorted(b_ends, a_ends), len(b_ends) - 1)
         a_last = np.flatnonzero(b_ends[at] == a_ends)
-        return Alignment(a, b, a_last, at[a_last])
+        return Alignment(a, b, a_last, at[a_last], a_ends[a_last])
 
     def write(self, found: Alignment) -> str:
         """The groups as text: `a1,a2|b1;a3|b2,b3`."""
@@ -105,6 +117,79 @@ class Aligner:
         return "".join(map(self._written.__getitem__, merged.tolist()))[:-1]
 
 
+class KnownWords:
+    """Alignments of words, so that a word that texts repeat is tokenized once.
+
+    A word here reaches from one `WORD_BORDER` to the next. `pairs` holds the linked tokens of all words, one after
+    the other, `upto` where each word's pairs end, and `sizes` each word's tokens of both sides.
+    """
+
+    def __init__(self, tool: Aligner):
+        self._tool = tool
+        self.index: dict[str, int] = {}
+        self.written: list[str] = []
+        self.sizes = np.zeros((0, 2), dtype=np.int64)
+        self.pairs, self.upto = np.zeros(0, dtype=np.int64), np.zeros(1, dtype=np.int64)
+
+    def learn(self, words: Iterable[str]) -> None:
+        """Know all of these words. The first `KNOWN_WORDS` are kept, others only until the next call."""
+        for word in list(islice(self.index, KNOWN_WORDS, None)):
+            del self.index[word]
+        kept = len(self.index)
+        del self.written[kept:]
+        self.sizes, self.upto = self.sizes[:kept], self.upto[: kept + 1]
+        self.pairs = self.pairs[: self.upto[-1]]
+        new = set(words) - self.index.keys()
+        # A text may begin or end with white space. Such words can't be joined with others.
+        loose = {w for w in new if w[0].isspace() or w[-1].isspace()}
+        plain = sorted(new - loose)
+        parts = [plain[i : i + WORDS_AT_ONCE] for i in range(0, len(plain), WORDS_AT_ONCE)] + [[w] for w in loose]
+        sizes, pairs, counts = [self.sizes], [self.pairs], [np.diff(self.upto)]
+        # The tokenizers return very many small tuples, between which the search for unused cycles takes half the time.
+        collecting = gc.isenabled()
+        gc.disable()
+        try:
+            for part in parts:
+                for found in self._tokenize(part):
+                    sizes.append(found[0])
+                    pairs.append(found[1])
+                    counts.append(found[2])
+        finally:
+            if collecting:
+                gc.enable()
+        self.sizes, self.pairs = np.concatenate(sizes), np.concatenate(pairs)
+        self.upto = np.concatenate([[0], np.cumsum(np.concatenate(counts))])
+
+    def _tokenize(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Number these words, and give the tokens of each one's sides, the linked pairs and each one's number of them."""
+        found = self._tool.align(" ".join(words))
+        if len(words) > 1 and not len(found.a):
+            # A tokenizer changed one of the words: find it by halves.
+            yield from self._tokenize(words[: len(words) // 2])
+            yield from self._tokenize(words[len(words) // 2 :])
+            return
+        last = np.searchsorted(found.ends, np.cumsum([len(w.encode("utf-8")) + 1 for w in words]), side="right")
+        groups = self._tool.write(found).split(";")
+        self.index.update(zip(words, range(len(self.written), len(self.written) + len(words)), strict=True))
+        self.written += [";".join(groups[i:k]) for i, k in zip([0, *last[:-1].tolist()], last.tolist(), strict=True)]
+        tokens = [np.diff(np.append(-1, side)[last], prepend=-1) for side in (found.a_last, found.b_last)]
+        pairs = (found.a[found.a_last] << 32) | found.b[found.b_last]
+        yield np.stack(tokens, axis=1), pairs, np.diff(last, prepend=0)
+
+    def count(self, words: list[str]) -> tuple[tuple[int, int, int, str], np.ndarray, np.ndarray]:
+        """Tokens of both sides, groups and their digest of a text of known words; its pairs, and how often each is linked."""
+        numbers = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
+        own, times = np.unique(numbers, return_counts=True)
+        links = self.upto[own + 1] - self.upto[own]
+        if not len(own) or not links.all():
+            return (0, 0, 0, ""), own[:0], own[:0]
+        place = np.arange(links.sum()) + np.repeat(self.upto[own] - np.cumsum(links) + links, links)
+        written = ";".join(map(self.written.__getitem__, numbers.tolist()))
+        a, b = (times[:, None] * self.sizes[own]).sum(axis=0).tolist()
+        digest = sha256(written.encode()).hexdigest()
+        return (a, b, int((times * links).sum()), digest), self.pairs[place], np.repeat(times, links)
+
+
 @cache
 def aligner(byte_bpe: str, pieces: str) -> Aligner:
     """The tokenizers are loaded once in each worker process."""
@@ -138,15 +223,11 @@ def count_links(docs: DataFrame, byte_bpe: str, pieces: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tool = aligner(byte_bpe, pieces)
+        known = KnownWords(aligner(byte_bpe, pieces))
         for ids, texts in _parts(batches):
-            rows, pairs, links = [], [], []
-            for found in map(tool.align, texts):
-                own, times = np.unique((found.a[found.a_last] << 32) | found.b[found.b_last], return_counts=True)
-                pairs.append(own)
-                links.append(times)
-                digest = sha256(tool.write(found).encode()).hexdigest() if len(found.a) else ""
-                rows.append((len(found.a), len(found.b), len(found.a_last), digest))
+            cut = [WORD_BORDER.split(t) if t else [] for t in texts]
+            known.learn(chain.from_iterable(cut))
+            rows, pairs, links = zip(*map(known.count, cut), strict=True)
             sizes = [pa.array([r[k] for r in rows], pa.string() if k == 3 else pa.int64()) for k in range(4)]
             yield pa.RecordBatch.from_arrays(
                 [ids, *sizes, _lists(pairs, pa.int64()), _lists(links, pa.int32())],
@@ -203,7 +284,7 @@ def _parts(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[tuple
             yield part.column(0), part.column(1).to_pylist()
 
 
-def _lists(values: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
+def _lists(values: Sequence[np.ndarray], kind: pa.DataType) -> pa.ListArray:
     offsets = np.cumsum([0, *map(len, values)])
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(values), kind))
 
