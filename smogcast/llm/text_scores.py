@@ -24,6 +24,7 @@ from smogcast.workspace import materialize
 ORDER = 5
 SHARED_ORDER = 2  # contexts up to this length are few enough for every task: 257**3 grams at most
 GROUP_BYTES = 32 << 20
+MERGED_AT_ONCE = 1 << 20
 END = np.iinfo(np.int64).max  # counts the ends of texts among the words
 
 GRAMS, WORDS = 0, 1
@@ -100,7 +101,7 @@ def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def _ask(group: pa.Table, slices: int) -> pa.Table:
     """The different grams and words of a group with their training counts, dealt out to the trie's slices."""
     trained = group.column("trained").to_numpy()
-    found: dict[int, list] = {GRAMS: [], WORDS: []}
+    found = {kind: [(np.zeros(0, dtype=np.int64),) * 2] for kind in (GRAMS, WORDS)}
     for rows, texts in _parts(group):
         for learn in (True, False):
             own = [t for t, used in zip(texts, trained[rows], strict=True) if used == learn]
@@ -109,10 +110,12 @@ def _ask(group: pa.Table, slices: int) -> pa.Table:
                 for kind, keys in ((GRAMS, trie.grams_of(own, ORDER)[0]), (WORDS, words)):
                     different, counts = np.unique(keys, return_counts=True)
                     found[kind].append((different, counts if learn else np.zeros_like(counts)))
+                    if sum(len(keys) for keys, _ in found[kind][1:]) > MERGED_AT_ONCE:
+                        found[kind] = [_merge_all(found[kind])]
     out = []
     for kind, parts in found.items():
-        if parts:
-            keys, counts = trie.merge(*map(np.concatenate, zip(*parts, strict=True)))
+        keys, counts = _merge_all(parts)
+        if len(keys):
             # Grams whose contexts end alike stay together, because they share their shorter contexts.
             place = _scatter((keys >> trie.BITS) & ((1 << trie.BITS * (SHARED_ORDER + 1)) - 1) if kind == GRAMS else keys, slices)
             order = np.argsort(place, kind="stable")
@@ -122,6 +125,10 @@ def _ask(group: pa.Table, slices: int) -> pa.Table:
     return _rows(out, ASKED_SCHEMA)
 
 
+def _merge_all(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    return trie.merge(*map(np.concatenate, zip(*parts, strict=True)))
+
+
 def _scatter(keys: np.ndarray, slices: int) -> np.ndarray:
     mixed = keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     return ((mixed >> np.uint64(33)) % np.uint64(slices)).astype(np.int64)
