@@ -34,7 +34,7 @@ COUNTED_SCHEMA = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256
 
 # A space between two visible characters: both tokenizers start a new token there, whatever surrounds it.
 WORD_BORDER = re.compile(r" (?<=\S )(?=\S)")
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 250_000
 WORDS_AT_ONCE = 1_000
 
 
@@ -196,6 +196,12 @@ def aligner(byte_bpe: str, pieces: str) -> Aligner:
     return Aligner(byte_bpe, pieces)
 
 
+@cache
+def known_words(byte_bpe: str, pieces: str) -> KnownWords:
+    """One worker process runs many tasks, which share the words that it knows."""
+    return KnownWords(aligner(byte_bpe, pieces))
+
+
 def align_tokens(docs: DataFrame, byte_bpe: str, pieces: str) -> DataFrame:
     """Token ids of both tokenizers for each `doc_id` and `text`, and where the groups end.
 
@@ -223,7 +229,7 @@ def count_links(docs: DataFrame, byte_bpe: str, pieces: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = KnownWords(aligner(byte_bpe, pieces))
+        known = known_words(byte_bpe, pieces)
         for ids, texts in _parts(batches):
             cut = [WORD_BORDER.split(t) if t else [] for t in texts]
             known.learn(chain.from_iterable(cut))
@@ -276,7 +282,7 @@ def _ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text")
 
 
-def _parts(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[tuple[pa.Array, list[str | None]]]:
+def _parts(batches: Iterator[pa.RecordBatch], rows: int = 250) -> Iterator[tuple[pa.Array, list[str | None]]]:
     """Ids and texts in small parts, because token lists take several times the room of their texts."""
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
