@@ -11,9 +11,10 @@ converted per fit, because MLlib scales the objective differently:
 with ``n`` the training rows and ``sy`` the label's population deviation.
 Linear models fit an unpenalised intercept on unstandardised features.
 
-Boosted trees play the recipes' XGBoost (depth-wise) and LightGBM (leaf-limited)
-roles with ``GBTRegressor``; settings MLlib cannot honour are recorded in the
-model metadata instead of being silently dropped.
+Boosted trees (``plans.boosting``) play the recipes' XGBoost (depth-wise, with its
+default L2 penalty of 1) and LightGBM (leaf-limited) roles. A forest setting that
+MLlib cannot honour is recorded in the model metadata instead of being silently
+dropped.
 """
 
 from __future__ import annotations
@@ -21,10 +22,12 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smogcast.plans.boosting import BoostedTrees
+
 SEED = 42
 
 # Memory for split statistics per task when growing trees. MLlib's default (256 MB)
@@ -114,29 +117,22 @@ def build_estimator(spec: ModelSpec, stats: LabelStats, features: str, label: st
         depth = int(p.get("max_depth", 6))
         if kind == "leafwise" and p.get("num_leaves"):
             depth = min(depth, math.ceil(math.log2(int(p["num_leaves"]))))
-            unhonoured["num_leaves"] = p["num_leaves"]
-        min_child = p.get("min_child_weight", p.get("min_child_samples", 1))
-        for name in ("gamma", "reg_alpha", "reg_lambda"):
-            if p.get(name):
-                unhonoured[name] = p[name]
-        colsample = p.get("colsample_bytree")
-        est = GBTRegressor(
+        est = BoostedTrees(
             featuresCol=features,
             labelCol=label,
             predictionCol=prediction,
-            maxIter=int(p.get("n_estimators", 100)),
+            seed=SEED,
+            numTrees=int(p.get("n_estimators", 100)),
             maxDepth=depth,
+            numLeaves=int(p.get("num_leaves", 0)) if kind == "leafwise" else 0,
             stepSize=float(p.get("learning_rate", 0.1)),
-            subsamplingRate=float(p.get("subsample", 1.0)),
-            minInstancesPerNode=max(1, int(min_child)),
-            featureSubsetStrategy=str(colsample) if colsample and float(colsample) < 1 else "all",
-            lossType="squared",
-            seed=SEED,
-            cacheNodeIds=True,
-            maxMemoryInMB=TREE_MEMORY_MB,
+            minRows=float(p.get("min_child_weight", p.get("min_child_samples", 1))),
+            minGain=float(p.get("gamma", 0.0)),
+            l1=float(p.get("reg_alpha", 0.0)),
+            l2=float(p.get("reg_lambda", 1.0 if kind == "depthwise" else 0.0)),
+            subsample=float(p.get("subsample", 1.0)),
+            colsample=float(p.get("colsample_bytree", 1.0)),
         )
-        if colsample and float(colsample) < 1:
-            unhonoured["colsample_bytree"] = f"sampled per node as {colsample}"
         return est, unhonoured
     raise ValueError(f"unknown model kind: {kind}")
 

@@ -80,7 +80,7 @@ def test_leafwise_depth_follows_leaf_limit():
     est, unhonoured = M.build_estimator(
         M.ModelSpec("l", "leafwise", {"max_depth": 10, "num_leaves": 50}), M.LabelStats(100, 1.0), "f", "y", "p"
     )
-    assert est.getMaxDepth() == 6 and unhonoured["num_leaves"] == 50
+    assert (est.getOrDefault("maxDepth"), est.getOrDefault("numLeaves"), unhonoured) == (6, 50, {})
 
 
 def test_boosting_beats_the_mean_on_training_rows(spark):
