@@ -57,11 +57,23 @@ class _Leaf:
     node: int
     depth: int
     rows: np.ndarray
-    sums: np.ndarray
+    total: tuple[float, float]  # its gradients and its number of rows, over all tasks
+    sums: np.ndarray | None = None
     gain: float = 0.0
     feature: int = 0
     bin: int = 0
-    left_is_smaller: bool = True
+    left: tuple[float, float] = (0.0, 0.0)
+
+    @property
+    def right(self) -> tuple[float, float]:
+        return self.total[0] - self.left[0], self.total[1] - self.left[1]
+
+    @property
+    def left_is_smaller(self) -> bool:
+        return self.left[1] <= self.right[1]
+
+    def may_split(self, settings: TreeSettings) -> bool:
+        return self.depth < settings.max_depth and self.total[1] >= 2 * max(settings.min_rows, 1)
 
 
 def shrink(gradient: np.ndarray, l1: float) -> np.ndarray:
@@ -74,34 +86,41 @@ def grow(
 ) -> Tree:
     """Grow one tree on `rows` of `bins`, splitting on `columns` only."""
     own = bins if len(columns) == bins.shape[1] else np.ascontiguousarray(bins[:, columns])
-    nodes = {"feature": [0], "bin": [0], "left": [-1], "right": [-1], "value": [0.0]}
+    nodes: dict[str, list] = {"feature": [], "bin": [], "left": [], "right": [], "value": []}
 
     def count(parts: list[np.ndarray]) -> np.ndarray:
         return total(_histograms(own, gradient, parts, n_bins))
 
-    open_leaves = [_Leaf(0, 0, rows, count([rows])[0])]
+    def add(depth: int, part: np.ndarray, sums: tuple[float, float]) -> _Leaf:
+        value = -shrink(sums[0], settings.l1) / (sums[1] + settings.l2) if sums[1] + settings.l2 > 0 else 0.0
+        for name, start in (("feature", 0), ("bin", 0), ("left", -1), ("right", -1), ("value", float(value))):
+            nodes[name].append(start)
+        return _Leaf(len(nodes["value"]) - 1, depth, part, sums)
+
+    whole = count([rows])[0]
+    root = add(0, rows, tuple(whole[:, 0].sum(axis=1).tolist()))
+    root.sums = whole
+    open_leaves = [root] if root.may_split(settings) else []
     gains: dict[int, float] = {}
-    while True:
-        _find_splits(open_leaves, settings, nodes["value"])
-        ready = [leaf for leaf in open_leaves if leaf.gain > 0]
-        if not ready:
-            tree = Tree(**{name: np.array(values) for name, values in nodes.items()})
-            return tree if settings.leaves is None else best_first(tree, gains, settings.leaves)
-        pairs = []
-        for leaf in ready:
-            goes_left = own[leaf.rows, leaf.feature] <= leaf.bin
-            pairs.append((leaf.rows[goes_left], leaf.rows[~goes_left]))
-        smaller = count([pair[not leaf.left_is_smaller] for leaf, pair in zip(ready, pairs, strict=True)])
+    while open_leaves:
+        _find_splits(open_leaves, settings)
+        families = []
+        for leaf in open_leaves:
+            if leaf.gain > 0:
+                goes_left = own[leaf.rows, leaf.feature] <= leaf.bin
+                pair = add(leaf.depth + 1, leaf.rows[goes_left], leaf.left), add(leaf.depth + 1, leaf.rows[~goes_left], leaf.right)
+                gains[leaf.node] = leaf.gain
+                nodes["feature"][leaf.node], nodes["bin"][leaf.node] = int(columns[leaf.feature]), leaf.bin
+                nodes["left"][leaf.node], nodes["right"][leaf.node] = pair[0].node, pair[1].node
+                if pair[0].may_split(settings) or pair[1].may_split(settings):
+                    families.append((leaf, *(pair if leaf.left_is_smaller else pair[::-1])))
         open_leaves = []
-        for leaf, pair, sums in zip(ready, pairs, smaller, strict=True):
-            sides = (sums, leaf.sums - sums) if leaf.left_is_smaller else (leaf.sums - sums, sums)
-            gains[leaf.node] = leaf.gain
-            nodes["feature"][leaf.node], nodes["bin"][leaf.node] = int(columns[leaf.feature]), leaf.bin
-            for side, part, own_sums in zip(("left", "right"), pair, sides, strict=True):
-                nodes[side][leaf.node] = len(nodes["value"])
-                open_leaves.append(_Leaf(len(nodes["value"]), leaf.depth + 1, part, own_sums))
-                for name, start in (("feature", 0), ("bin", 0), ("left", -1), ("right", -1), ("value", 0.0)):
-                    nodes[name].append(start)
+        if families:
+            for (leaf, smaller, larger), sums in zip(families, count([f[1].rows for f in families]), strict=True):
+                smaller.sums, larger.sums = sums, leaf.sums - sums
+                open_leaves += [side for side in (smaller, larger) if side.may_split(settings)]
+    tree = Tree(**{name: np.array(values) for name, values in nodes.items()})
+    return tree if settings.leaves is None else best_first(tree, gains, settings.leaves)
 
 
 def best_first(tree: Tree, gains: dict[int, float], leaves: int) -> Tree:
@@ -137,33 +156,24 @@ def _histograms(bins: np.ndarray, gradient: np.ndarray, parts: list[np.ndarray],
     return sums.reshape(2, len(parts), width, n_bins).swapaxes(0, 1)
 
 
-def _find_splits(leaves: list[_Leaf], settings: TreeSettings, values: list[float]) -> None:
-    """Set the value of every leaf and its best split; of equal gains the first feature and the lowest bin win."""
-    sums = np.stack([leaf.sums for leaf in leaves])
-    gradient, rows = sums[:, 0], sums[:, 1]
-    all_gradient, all_rows = gradient[:, 0].sum(axis=1), rows[:, 0].sum(axis=1)
-    weight = np.where(all_rows + settings.l2 > 0, all_rows + settings.l2, 1.0)
-    for leaf, value in zip(leaves, (-shrink(all_gradient, settings.l1) / weight).tolist(), strict=True):
-        values[leaf.node] = value
-    large = np.flatnonzero((all_rows >= 2 * max(settings.min_rows, 1)) & np.array([x.depth < settings.max_depth for x in leaves]))
-    if not len(large):
-        return
-    left_gradient, left_rows = np.cumsum(gradient[large], axis=2), np.cumsum(rows[large], axis=2)
-    right_gradient = all_gradient[large, None, None] - left_gradient
-    right_rows = all_rows[large, None, None] - left_rows
-    allowed = (left_rows >= max(settings.min_rows, 1)) & (right_rows >= max(settings.min_rows, 1))
+def _find_splits(leaves: list[_Leaf], settings: TreeSettings) -> None:
+    """Set the best split of every leaf; of equal gains the first feature and the lowest bin win."""
+    upto = np.cumsum(np.stack([leaf.sums for leaf in leaves]), axis=3)
+    left_gradient, left_rows = upto[:, 0], upto[:, 1]
+    gradient, rows = np.array([leaf.total for leaf in leaves]).T
+    right_gradient, right_rows = gradient[:, None, None] - left_gradient, rows[:, None, None] - left_rows
+    fewest = max(settings.min_rows, 1)
+    allowed = (left_rows >= fewest) & (right_rows >= fewest)
     score = shrink(left_gradient, settings.l1) ** 2 / np.where(allowed, left_rows + settings.l2, 1.0)
     score += shrink(right_gradient, settings.l1) ** 2 / np.where(allowed, right_rows + settings.l2, 1.0)
     score[~allowed] = -np.inf
-    flat = score.reshape(len(large), -1)
+    flat = score.reshape(len(leaves), -1)
     best = flat.argmax(axis=1)
-    whole = shrink(all_gradient, settings.l1) ** 2 / weight
-    for n, place in zip(large.tolist(), best.tolist(), strict=True):
-        k = np.searchsorted(large, n)
-        gain = 0.5 * (flat[k, place] - whole[n]) - settings.min_gain
-        # Differences in the last digits of the sums are no gain.
-        if gain > 1e-10 * max(whole[n], 1.0):
-            leaf = leaves[n]
-            leaf.gain = float(gain)
-            leaf.feature, leaf.bin = divmod(place, gradient.shape[2])
-            leaf.left_is_smaller = bool(2 * left_rows[k, leaf.feature, leaf.bin] <= all_rows[n])
+    before = shrink(gradient, settings.l1) ** 2 / (rows + settings.l2)
+    gain = 0.5 * (flat[np.arange(len(leaves)), best] - before) - settings.min_gain
+    # Differences in the last digits of the sums are no gain.
+    for n in np.flatnonzero(gain > 1e-10 * np.maximum(before, 1.0)).tolist():
+        leaf = leaves[n]
+        leaf.gain = float(gain[n])
+        leaf.feature, leaf.bin = divmod(int(best[n]), score.shape[2])
+        leaf.left = tuple(upto[n, :, leaf.feature, leaf.bin].tolist())

@@ -94,9 +94,8 @@ def test_parts_of_the_rows_add_up():
     """Histograms of two halves, added up, give the tree of all rows."""
     x, y = made_up_rows()
     bins, gradient, rows = x.astype(np.uint8), y.mean() - y, np.arange(len(x))
-    seen = []
+    seen, half = [], []
     whole = grow(bins, gradient, rows, np.arange(4), 12, TreeSettings(4), lambda sums: seen.append(sums) or sums)
-    half = []
     grow(bins, gradient, rows[::2], np.arange(4), 12, TreeSettings(4), lambda sums: half.append(sums) or seen[len(half) - 1])
     other = iter(half)
     again = grow(bins, gradient, rows[1::2], np.arange(4), 12, TreeSettings(4), lambda sums: sums + next(other))
