@@ -211,6 +211,15 @@ def merge_late_readings(spark: SparkSession, tables: str) -> DataFrame:
     return history.build_then_merge(spark, _readings(spark, tables), LATE_CUTOFF, _out(spark, tables, "merge_late"))
 
 
+def history_versions(spark: SparkSession, tables: str) -> DataFrame:
+    """Four states of the stored daily history, as successive updates left them."""
+    from smogcast.plans import history
+
+    return history.history_versions(
+        spark, _readings(spark, tables), history.VERSION_CUTOFFS, _out(spark, tables, "history_versions")
+    )
+
+
 def stream_daily_history(spark: SparkSession, tables: str) -> DataFrame:
     from smogcast.streaming import daily_history as stream
 

@@ -1,25 +1,27 @@
 """Stored daily history that late and backfilled readings keep correcting.
 
 The stored table keeps, per station-day, the sum and non-null count of AQI
-and of each averaged measurement, partitioned by month. Sums and counts
-merge exactly, so adding late readings to a day gives the same means as
-recomputing it from every reading. An upsert rewrites only the months that
-late rows touch (dynamic partition overwrite); every other month stays as
-stored.
+and of each averaged measurement, by month. Sums and counts merge exactly,
+so adding late readings to a day gives the same means as recomputing it from
+every reading. An update rewrites only the months that late rows touch and
+appears as one new version (``plans.versions``), so a stopped update leaves
+the history as it was.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogcast.operators.daily import daily_partial_aggregates, enrich_with_aqi, means_from_partials
+from smogcast.plans.versions import VersionedTable
 from smogcast.schema import DAILY_COLUMNS, DAILY_SOURCES, KEY
 from smogcast.sources.readings import clean_timestamps
+from smogcast.workspace import materialize
 
 KEYS = (KEY, "date")
 VALUE_NAMES = ["aqi"] + DAILY_SOURCES
@@ -27,32 +29,23 @@ PARTIAL_COLUMNS = [f"{n}_{s}" for n in VALUE_NAMES for s in ("sum", "n")]
 
 
 HISTORY_SCHEMA = ", ".join(
-    ["station string", "date date"]
-    + [f"{c} {'bigint' if c.endswith('_n') else 'double'}" for c in PARTIAL_COLUMNS]
-    + ["month string"]
+    ["station string", "date date"] + [f"{c} {'bigint' if c.endswith('_n') else 'double'}" for c in PARTIAL_COLUMNS]
 )
 
 
-def read_partials(spark: SparkSession, path: str) -> DataFrame:
-    """The stored history table (partial aggregates), empty when nothing is stored yet."""
-    return spark.read.schema(HISTORY_SCHEMA).parquet(path)
+def stored_history(spark: SparkSession, path: str) -> VersionedTable:
+    """The stored partial aggregates, empty when nothing is stored yet."""
+    return VersionedTable(spark, path, HISTORY_SCHEMA)
 
 
-def _with_month(df: DataFrame) -> DataFrame:
-    return df.withColumn("month", F.date_format("date", "yyyy-MM"))
+def _months(rows: DataFrame) -> list[str]:
+    return [r[0] for r in rows.select(F.date_format("date", "yyyy-MM")).distinct().collect()]
 
 
 def partials_of(readings: DataFrame) -> DataFrame:
     return daily_partial_aggregates(enrich_with_aqi(clean_timestamps(readings)))
 
 
-def write_history(partials: DataFrame, path: str) -> None:
-    """Store partial aggregates as the history table, replacing any previous one."""
-    _with_month(partials).select(*KEYS, *PARTIAL_COLUMNS, "month").write.mode("overwrite").partitionBy(
-        "month"
-    ).parquet(path)
-
-
 def add_partials(stored: DataFrame, late: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Station-days of both sides with sums and counts added."""
     s = stored.select(*keys, *[F.col(c).alias(f"s_{c}") for c in PARTIAL_COLUMNS])
@@ -71,51 +64,45 @@ def add_partials(stored: DataFrame, late: DataFrame, keys: Sequence[str] = KEYS)
     )
 
 
-def replace_days(spark: SparkSession, path: str, rows: DataFrame, staging_root: str) -> None:
-    """Replace the given station-days in the stored history, leaving other months untouched.
+def replace_days(history: VersionedTable, rows: DataFrame) -> int:
+    """Replace the given station-days, which hold complete new values, and return the new version."""
+    rows = materialize(rows.select(*KEYS, *PARTIAL_COLUMNS))
+    kept = history.read(months=_months(rows)).join(rows.select(*KEYS), list(KEYS), "left_anti")
+    return history.update(kept.unionByName(rows))
 
-    ``rows`` holds complete new values for some station-days. The months they
-    fall in are read, the days replaced, and those months rewritten through a
-    staging folder (a table cannot be overwritten while it is read).
-    """
-    rows = _with_month(rows).select(*KEYS, *PARTIAL_COLUMNS, "month")
-    months = rows.select("month").distinct()
-    stored = read_partials(spark, path).join(months, "month", "left_semi")
-    kept = stored.join(rows.select(*KEYS), list(KEYS), "left_anti")
-    staging = os.path.join(staging_root, uuid.uuid4().hex)
-    kept.select(*KEYS, *PARTIAL_COLUMNS, "month").unionByName(rows).write.mode("overwrite").partitionBy(
-        "month"
-    ).parquet(staging)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        spark.read.schema(HISTORY_SCHEMA).parquet(staging).write.mode("overwrite").partitionBy("month").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
-def merge_late_readings(
-    spark: SparkSession, stored_path: str, late_readings: DataFrame, staging_root: str
-) -> DataFrame:
-    """Upsert late readings into the stored history; returns the station-days they changed."""
-    late = partials_of(late_readings)
-    months = _with_month(late).select("month").distinct()
-    stored = (
-        read_partials(spark, stored_path)
-        .join(months, "month", "left_semi")
-        .join(late.select(*KEYS), list(KEYS), "left_semi")
-    )
-    merged = add_partials(stored, late)
-    staging = os.path.join(staging_root, uuid.uuid4().hex)
-    merged.write.mode("overwrite").parquet(staging)
-    changed = spark.read.parquet(staging)
-    replace_days(spark, stored_path, changed, staging_root)
-    return changed.select(*KEYS)
 
+def merge_late_readings(history: VersionedTable, late_readings: DataFrame) -> tuple[int, DataFrame]:
+    """Add late readings to the stored history; returns the new version and the station-days they changed."""
+    late = materialize(partials_of(late_readings))
+    stored = history.read(months=_months(late))
+    return history.update(add_partials(stored, late)), late.select(*KEYS)
 
-def history_means(spark: SparkSession, path: str) -> DataFrame:
-    """The stored history in the daily-means layout."""
-    return means_from_partials(read_partials(spark, path)).select(*DAILY_COLUMNS)
+
+def history_means(history: VersionedTable, version: int | None = None) -> DataFrame:
+    """The newest or the named version of the stored history in the daily-means layout."""
+    return means_from_partials(history.read(version)).select(*DAILY_COLUMNS)
+
+
+def history_versions(spark: SparkSession, readings: DataFrame, cutoffs: Sequence[str], path: str) -> DataFrame:
+    """Update the history at each cut-off and once more at the end, then read all of these states back.
+
+    An update brings in the readings received since the one before it. ``version`` counts the updates from 1.
+    """
+    history = stored_history(spark, path)
+    borders = [None, *cutoffs, None]
+    versions = []
+    for start, end in zip(borders[:-1], borders[1:]):
+        arrived = readings
+        if start is not None:
+            arrived = arrived.where(F.col("received_at") >= F.to_timestamp(F.lit(start)))
+        if end is not None:
+            arrived = arrived.where(F.col("received_at") < F.to_timestamp(F.lit(end)))
+        if start is None:
+            versions.append(history.update(partials_of(arrived), whole=True))
+        else:
+            versions.append(merge_late_readings(history, arrived)[0])
+    states = [history_means(history, v).select(F.lit(n).alias("version"), "*") for n, v in enumerate(versions, 1)]
+    return reduce(DataFrame.unionByName, states)
 
 
 def build_then_merge(
@@ -126,14 +113,13 @@ def build_then_merge(
     Returns every stored station-day with its means and ``changed``: whether
     a valid reading received at or after the cut-off touched it.
     """
-    path = os.path.join(output_dir, "history")
-    staging = os.path.join(output_dir, "_staging")
+    history = stored_history(spark, os.path.join(output_dir, "history"))
     cut = F.to_timestamp(F.lit(cutoff))
-    write_history(partials_of(readings.where(F.col("received_at") < cut)), path)
-    changed = merge_late_readings(spark, path, readings.where(F.col("received_at") >= cut), staging)
+    history.update(partials_of(readings.where(F.col("received_at") < cut)), whole=True)
+    _, changed = merge_late_readings(history, readings.where(F.col("received_at") >= cut))
     flagged = changed.withColumn("changed", F.lit(True))
     return (
-        history_means(spark, path)
+        history_means(history)
         .join(flagged, list(KEYS), "left")
         .withColumn("changed", F.coalesce(F.col("changed"), F.lit(False)))
     )
@@ -153,3 +139,20 @@ LEFT JOIN (SELECT DISTINCT station, CAST("timestamp" AS DATE) AS date
 
 # DuckDB statement for the merged history with the 2025-07-01 cut-off and its change flags.
 MERGE_LATE_READINGS_SQL = _merge_sql()
+
+
+def _versions_sql(cutoffs: Sequence[str]) -> str:
+    from smogcast.operators.daily import DAILY_MEANS_SQL
+
+    states = [f"SELECT * FROM readings WHERE received_at < TIMESTAMP '{c}'" for c in cutoffs] + ["SELECT * FROM readings"]
+    # Each state's own readings take the place of the table in the statement for the daily means.
+    return "\nUNION ALL\n".join(
+        f"SELECT {n} AS version, d.* FROM (WITH readings AS ({state}) SELECT * FROM ({DAILY_MEANS_SQL}) m) d"
+        for n, state in enumerate(states, 1)
+    )
+
+
+VERSION_CUTOFFS = ("2025-01-01 00:00:00", "2025-04-01 00:00:00", "2025-07-01 00:00:00")
+
+# DuckDB statement for the four states of the history.
+HISTORY_VERSIONS_SQL = _versions_sql(VERSION_CUTOFFS)

@@ -4,7 +4,7 @@ Readings are aggregated into running sums and counts per station-day in
 Spark's state store. No watermark closes a day, so a reading that arrives
 months late still updates its day. Each micro-batch emits the new totals of
 the station-days it touched (update mode) and writes them into the stored
-history by replacing those days; writing totals rather than increments makes
+history by replacing those days in a new version; writing totals rather than increments makes
 a replayed batch harmless, and the stream checkpoint makes a restart resume
 where it stopped without losing or double-counting rows.
 """
@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from smogcast.operators.daily import daily_partial_aggregates, enrich_with_aqi
-from smogcast.plans.history import PARTIAL_COLUMNS, history_means, replace_days, write_history
+from smogcast.plans.history import PARTIAL_COLUMNS, history_means, replace_days, stored_history
 from smogcast.sources.readings import clean_timestamps
 
 
@@ -25,19 +25,16 @@ def start_daily_history_stream(
     readings_stream: DataFrame,
     history_path: str,
     checkpoint_path: str,
-    staging_root: str,
     trigger: dict | None = None,
 ):
     """Start the stream that keeps ``history_path`` equal to the daily means of all readings so far."""
     partials = daily_partial_aggregates(enrich_with_aqi(clean_timestamps(readings_stream)))
-    if not _exists(spark, history_path):
-        empty = spark.createDataFrame([], partials.schema)
-        write_history(empty, history_path)
+    history = stored_history(spark, history_path)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("station", "date", *PARTIAL_COLUMNS)
         if rows.take(1):
-            replace_days(spark, history_path, rows, staging_root)
+            replace_days(history, rows)
 
     writer = (
         partials.writeStream.outputMode("update")
@@ -56,24 +53,10 @@ def stream_daily_history(
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(
         _as_stream_path(spark, readings_path)
     )
-    history_path = os.path.join(output_dir, "history")
-    query = start_daily_history_stream(
-        spark,
-        stream,
-        history_path,
-        os.path.join(output_dir, "_checkpoint"),
-        os.path.join(output_dir, "_staging"),
-    )
+    history_path = os.path.join(output_dir, "versions")
+    query = start_daily_history_stream(spark, stream, history_path, os.path.join(output_dir, "_progress"))
     query.awaitTermination()
-    return history_means(spark, history_path)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path)
-        return True
-    except Exception:
-        return False
+    return history_means(stored_history(spark, history_path))
 
 
 def _as_stream_path(spark: SparkSession, path: str) -> str:

@@ -10,6 +10,7 @@ from smogcast.operators.daily import daily_history
 from smogcast.operators.features import supervised_features
 from smogcast.operators.serving import serving_state
 from smogcast.plans import forecast, history
+from smogcast.plans.versions import VersionedTable
 from smogcast.streaming import daily_history as stream
 from tests.conftest import approx_rows
 from tests.helpers import daily_df, reading, readings_df
@@ -33,6 +34,42 @@ def test_stream_equals_batch_and_survives_restart(spark, scratch):
     assert approx_rows(again.collect()) == approx_rows(daily_history(df).collect())
 
 
+def test_a_failed_read_or_a_stopped_update_keeps_the_stored_days(spark, scratch, monkeypatch):
+    days = [reading("S", f"2024-01-0{d + 1} 00:00:00", 20.0 + d, received=dt.datetime(2024, 1, 1 + d)) for d in range(5)]
+    src, out = os.path.join(scratch, "source"), os.path.join(scratch, "out")
+    readings_df(spark, days).write.parquet(src)
+    before = approx_rows(stream.stream_daily_history(spark, src, out).collect())
+    readings_df(spark, [reading("S", "2024-01-02 05:00:00", 90.0)]).write.mode("append").parquet(src)
+
+    def fail(*_):
+        raise OSError("made up for this test")
+
+    for broken in ("versions", "_commit"):  # reading the stored state, and the last step of an update
+        with monkeypatch.context() as patched:
+            patched.setattr(VersionedTable, broken, fail)
+            with pytest.raises(Exception, match="made up"):
+                stream.stream_daily_history(spark, src, out)
+        stored = history.history_means(history.stored_history(spark, os.path.join(out, "versions")))
+        assert approx_rows(stored.collect()) == before and len(before) == 5
+    after = stream.stream_daily_history(spark, src, out)
+    assert approx_rows(after.collect()) == approx_rows(daily_history(spark.read.parquet(src)).collect()) != before
+
+
+def test_versions_keep_their_rows_and_untouched_months(spark, scratch):
+    first = [reading("S", "2024-01-01 00:00:00", 20.0), reading("S", "2024-02-01 00:00:00", 30.0)]
+    table = history.stored_history(spark, scratch)
+    assert table.versions() == [] and table.read().count() == 0
+    table.update(history.partials_of(readings_df(spark, first)), whole=True)
+    history.merge_late_readings(table, readings_df(spark, [reading("S", "2024-02-01 05:00:00", 90.0)]))
+    history.merge_late_readings(table, readings_df(spark, []))
+    old, new, same = (table.read(v) for v in table.versions())
+    assert approx_rows(old.collect()) != approx_rows(new.collect()) == approx_rows(same.collect())
+    january = [set(table.read(v, ["2024-01"]).inputFiles()) for v in table.versions()]
+    assert january[0] == january[1] == january[2]
+    with pytest.raises(RuntimeError, match="another update"):
+        table._commit(2, {})
+
+
 def test_merge_late_readings_equals_full_rebuild(spark, scratch):
     rows = [reading("S", f"2024-01-0{d + 1} 00:00:00", 20.0 + d, received=dt.datetime(2024, 1, 1 + d)) for d in range(5)]
     rows.append(reading("S", "2024-01-02 05:00:00", 80.0, received=dt.datetime(2025, 8, 1)))
