@@ -81,8 +81,9 @@ SPDX = {
     "OFL-1.1": ["OFL-1.1"],
     "Artistic": ["Artistic-1.0", "Artistic-1.0-Perl", "Artistic-2.0"],
 }
-#: The tag of an SPDX line, and the operators after it, which stand before a further identifier.
-_SPDX_TAG = r"SPDX-License-Identifier:|\b(?:OR|AND)\b(?<=SPDX-License-Identifier:[^\n]{0,500})"
+#: The tag of an SPDX line, and each operator after it, which stands before a further identifier. `\G` is the end of
+#: the match before, so that operators count only behind a tag, however long the line.
+_SPDX_TAG = r"SPDX-License-Identifier:|(?!^)\G([^\n]*?)\b(?:OR|AND)\b"
 _TAG_WORDS = " spdx license identifier "
 
 #: Paragraphs of license texts with fewer words say too little to be sought.
@@ -126,7 +127,7 @@ def license_notices(docs: DataFrame, words: int = 3, percent: int = 80) -> DataF
     one document.
     """
     templates = license_templates()
-    text = F.regexp_replace(F.col("text").cast("string"), _SPDX_TAG, _TAG_WORDS)
+    text = F.regexp_replace(F.col("text").cast("string"), _SPDX_TAG, "$1" + _TAG_WORDS)
     rows = docs.select(F.col("doc_id").alias("id"), F.translate(text, _MARKS, " " * len(_MARKS)).alias("text"))
     found = find_references(rows, [text.translate(_BLANK) for _, text in templates], words, percent)
     names = F.array(*[F.lit(name) for name, _ in templates])

@@ -110,9 +110,11 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), m
     plan = plan.withColumns({shift: F.lit(0.0) for shift in _TIERS})
     for shift in _TIERS:
         plan = _calibrated(rows, plan, most, shift)
-    placed = docs.withColumn("size", size).withColumn("_source", F.col("source"))
+    # Packed, because the plan has columns that `docs` may have too.
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
+    placed = docs.select(row, "doc_id", size.alias("size"), F.col("source").alias("_source"))
     copies = F.when(F.col("size") > 0, _copies(_level(most), most)).otherwise(1)
-    return _with_plan(placed.drop("source"), plan).withColumn("copies", copies).select(*docs.columns, *_RESULTS)
+    return _with_plan(placed, plan).withColumn("copies", copies).select("_row.*", *_RESULTS)
 
 
 _RESULTS = ("size", "source_size", "target", "copies")

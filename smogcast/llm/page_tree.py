@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -16,11 +17,15 @@ _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: Elements whose content is never text of the page.
-HIDDEN = {"script", "style", "noscript", "template", "svg", "iframe", "title", "textarea", "select", "object", "math"}
+HIDDEN = {"script", "style", "noscript", "template", "svg", "iframe", "title", "textarea", "select", "object", "annotation", "annotation-xml"}
 _VOID = {"br", "img", "hr", "input", "meta", "link", "wbr", "source", "area", "base", "col", "embed", "track", "param"}
 _INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
     "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "br",
+    # Formulas are part of their sentence.
+    "math", "semantics", "mi", "mn", "mo", "ms", "mtext", "mspace", "mrow", "mfrac", "msqrt", "mroot", "mstyle", "merror",
+    "mpadded", "mphantom", "mfenced", "msub", "msup", "msubsup", "munder", "mover", "munderover", "mmultiscripts", "mprescripts",
+    "mtable", "mtr", "mtd",
 }
 #: What an opening tag ends when it is still open: the tags, and the elements that stop the search.
 _ENDS = {
@@ -75,6 +80,8 @@ def parse(source: str) -> Page:
     elements = page.elements
     elements.append(Element("html", -1, 0, 0, 0, ""))
     open_: list[tuple[str, int]] = [("html", 0)]
+    # How many elements of each tag are open, so that none is looked for in vain among very many.
+    counts: Counter[str] = Counter()
     held: list[str] = []
     links = linked = 0
 
@@ -111,10 +118,12 @@ def parse(source: str) -> Page:
         if found[1]:
             if tag in _INLINE:
                 links -= tag == "a" and links > 0
-            elif any(name == tag for name, _ in open_[1:]):
+            elif counts[tag]:
                 end_block()
-                while open_.pop()[0] != tag:
-                    pass
+                name = ""
+                while name != tag:
+                    name = open_.pop()[0]
+                    counts[name] -= 1
                 links = 0
             continue
         if tag in HIDDEN:
@@ -132,8 +141,9 @@ def parse(source: str) -> Page:
             continue
         links = 0
         ends, stops = _ENDS.get(tag, ((), ()))
-        for k in range(len(open_) - 1, 0, -1):
+        for k in range(len(open_) - 1, 0, -1) if counts["p"] or any(counts[t] for t in ends) else ():
             if open_[k][0] in ends or open_[k][0] == "p":
+                counts.subtract(name for name, _ in open_[k:])
                 del open_[k:]
                 break
             if open_[k][0] in stops:
@@ -150,6 +160,7 @@ def parse(source: str) -> Page:
         above.children += 1
         if not found[3].endswith("/"):
             open_.append((tag, len(elements) - 1))
+            counts[tag] += 1
     end_block()
     for element in reversed(elements[1:]):
         above = elements[element.parent]

@@ -39,12 +39,12 @@ CLASSES = (
 _MARKS = "+/_=-"
 #: A word in one case, capitalised or in camel case, abbreviations included. Longer runs of one case are no words.
 _WORD = r"(?:[A-Z]{1,19}|[A-Z]{0,8}[a-z]{1,19}(?:[A-Z]{1,8}[a-z]{2,19})*[A-Z]{0,8})"
-#: Forms of random-looking strings that are public: UUIDs, dates and numbers, words joined by marks,
-#: paths, and the placeholders of manuals.
+#: Forms of random-looking strings that are public: UUIDs, dates and numbers, words joined by marks, and paths.
 ALLOWED = re.compile(
     rf"[0-9A-Fa-f]{{8}}(-[0-9A-Fa-f]{{4}}){{3}}-[0-9A-Fa-f]{{12}}|[0-9+/_=-]+|{_WORD}?([+/_=-]+({_WORD}|[0-9]{{1,4}}))*[+/_=-]*"
-    r"|.*(EXAMPLE|example|XXXX|xxxx|abcdefgh|ABCDEFGH|12345678).*"
 )
+#: Fillers that manuals put in place of secrets. They are cut out, and what stands beside them is tested.
+PLACEHOLDER = re.compile(r"EXAMPLE|example|XXXX+|xxxx+|abcdefgh|ABCDEFGH|12345678")
 
 _SPANS = "id long, spans array<struct<kind:string,start:int,end:int>>"
 
@@ -84,16 +84,18 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     for m in _CANDIDATE.finditer(text):
         while passed < len(known) and known[passed][1] <= m.start():
             passed += 1
-        for start, end in _outside(text, m.start(), m.end(), known, passed):
-            part = text[start:end]
-            if len(part) < WINDOW or ALLOWED.fullmatch(part):
-                continue
-            threshold = next(bits for form, bits in CLASSES if form.fullmatch(part))
-            if window_entropy(part) >= threshold:
-                spans.append((start, 3, end))
+        for whole in _outside(text, m.start(), m.end(), known, passed):
+            fillers = [[f.start(), f.end()] for f in PLACEHOLDER.finditer(text, *whole)]
+            spans += [(start, 3, end) for start, end in _outside(text, *whole, fillers, 0) if _is_random(text[start:end])]
     return [(KINDS[kind], start, end) for start, kind, end in sorted(spans)]
 
 
+def _is_random(part: str) -> bool:
+    if len(part) < WINDOW or ALLOWED.fullmatch(part):
+        return False
+    return window_entropy(part) >= next(bits for form, bits in CLASSES if form.fullmatch(part))
+
+
 def _outside(text: str, start: int, end: int, known: list[list[int]], first: int) -> Iterator[tuple[int, int]]:
     """Parts of a candidate between the known spans from number `first` on, without the marks beside these."""
     while first < len(known) and known[first][0] < end:
