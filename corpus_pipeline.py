@@ -21,7 +21,7 @@ from smogcast.llm.toxicity import without_toxic
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that a classifier, trained on the table `labels`, finds toxic."""
-    return without_toxic(docs, table(spark, folder, "labels"))
+    return without_toxic(_packed(docs, "doc_id", "text", "lang"), table(spark, folder, "labels")).select("_kept.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,13 +36,18 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents until the sources have their target weights."""
-    copies = F.explode(F.array_repeat(F.lit(True), F.col("copies"))).alias("_copy")
-    return mix_sources(docs).select(*docs.columns, copies).drop("_copy")
+    copies = F.explode(F.array_repeat(F.lit(True), F.col("copies")))
+    return mix_sources(_packed(docs, "doc_id", "text", "source")).select("_kept", copies).select("_kept.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Deal the documents out to shards of nearly equal bytes."""
-    return shard_by_bytes(docs)
+    """Deal the documents out to shards of nearly equal bytes.
+
+    Adds `size`, `shard` and `slot`. One that the documents have already gets `corpus_` before its name.
+    """
+    names = {c.lower() for c in docs.columns}
+    placed = [F.col(c).alias(f"corpus_{c}" if c in names else c) for c in ("size", "shard", "slot")]
+    return shard_by_bytes(_packed(docs, "doc_id", "text")).select("_kept.*", *placed)
 
 
 STAGES = [
@@ -69,9 +74,14 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
 
 def _without(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Drop the rows whose `doc_id` is in the result of `find`, which gets `text` and an id for each single row."""
-    rows = _with_row_ids(docs)
+    rows = _with_row_ids(_packed(docs, "doc_id", "text"))
     dropped = find(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"))
-    return rows.join(dropped.distinct(), "_row", "left_anti").select(*docs.columns)
+    return rows.join(dropped.distinct(), "_row", "left_anti").select("_kept.*")
+
+
+def _packed(docs: DataFrame, *needed: str) -> DataFrame:
+    """The columns that a stage needs, and the whole row in one column, out of the way of the stage's own columns."""
+    return docs.select(*needed, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_kept"))
 
 
 def _with_row_ids(docs: DataFrame) -> DataFrame:
