@@ -34,8 +34,9 @@ COUNTED_SCHEMA = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256
 
 # A space between two visible characters: both tokenizers start a new token there, whatever surrounds it.
 WORD_BORDER = re.compile(r" (?<=\S )(?=\S)")
-KNOWN_WORDS = 250_000
+KNOWN_WORDS = 200_000
 WORDS_AT_ONCE = 1_000
+ROWS_AT_ONCE = 250
 
 
 @dataclass
@@ -252,7 +253,8 @@ def count_links(docs: DataFrame, byte_bpe: str, pieces: str) -> DataFrame:
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, total, best = shared.value
-        for batch in batches:
+        known_words.cache_clear()
+        for batch in (b.slice(n, ROWS_AT_ONCE) for b in batches for n in range(0, b.num_rows, ROWS_AT_ONCE)):
             lists, links = batch.column("pairs"), batch.column("links").flatten().to_numpy()
             at = np.searchsorted(pair, lists.flatten().to_numpy())
             ends = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
@@ -282,7 +284,7 @@ def _ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text")
 
 
-def _parts(batches: Iterator[pa.RecordBatch], rows: int = 250) -> Iterator[tuple[pa.Array, list[str | None]]]:
+def _parts(batches: Iterator[pa.RecordBatch], rows: int = ROWS_AT_ONCE) -> Iterator[tuple[pa.Array, list[str | None]]]:
     """Ids and texts in small parts, because token lists take several times the room of their texts."""
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
