@@ -40,6 +40,9 @@ TREE_MEMORY_MB = 64
 # whose predictions equal the least-squares ones.
 OLS_RIDGE = 1e-8
 
+# Leaves of a leaf-limited tree whose settings name no number, as in LightGBM.
+DEFAULT_LEAVES = 31
+
 
 @dataclass
 class ModelSpec:
@@ -117,6 +120,7 @@ def build_estimator(spec: ModelSpec, stats: LabelStats, features: str, label: st
         depth = int(p.get("max_depth", 6))
         if kind == "leafwise" and p.get("num_leaves"):
             depth = min(depth, math.ceil(math.log2(int(p["num_leaves"]))))
+        leaves = int(p.get("num_leaves", DEFAULT_LEAVES)) if kind == "leafwise" else 0
         est = BoostedTrees(
             featuresCol=features,
             labelCol=label,
@@ -124,7 +128,7 @@ def build_estimator(spec: ModelSpec, stats: LabelStats, features: str, label: st
             seed=SEED,
             numTrees=int(p.get("n_estimators", 100)),
             maxDepth=depth,
-            numLeaves=int(p.get("num_leaves", 0)) if kind == "leafwise" else 0,
+            numLeaves=leaves,
             stepSize=float(p.get("learning_rate", 0.1)),
             minRows=float(p.get("min_child_weight", p.get("min_child_samples", 1))),
             minGain=float(p.get("gamma", 0.0)),

@@ -205,9 +205,17 @@ def train_recipe(
 
     tasks = [_safe(lambda s=s: tr.fit_bundle(s, pre, train), recipe.skip_failures) for s in specs]
     if recipe.name == "improved":
-        tasks.append(_safe(lambda: tr.fit_voting("VotingEnsemble", M.VOTING_MEMBERS, M.VOTING_WEIGHTS, pre, train), True))
-        tasks.append(_safe(lambda: stacking_bundle(pre, train), True))
-    fitted = [f for f in fits.run_parallel(tasks, threads) if f is not None]
+        # Both ensembles use the same members, fitted once on all training rows.
+        tasks.append(_safe(lambda: fits.out_of_fold_predictions(train, M.VOTING_MEMBERS, pre, 5), True))
+        tasks += [_safe(lambda s=s: tr.fit_bundle(s, pre, train), True) for s in M.VOTING_MEMBERS]
+    done = fits.run_parallel(tasks, threads)
+    fitted = [f for f in done[: len(specs)] if f is not None]
+    if recipe.name == "improved":
+        held_out, *members = done[len(specs) :]
+        if None not in members:
+            fitted.append(tr.combine_bundles("VotingEnsemble", members, M.VOTING_WEIGHTS, pre))
+            stacked = _safe(lambda: stacking_bundle(pre, members, held_out), True)() if held_out is not None else None
+            fitted += [stacked] if stacked is not None else []
 
     if recipe.name == "final":
         cv = cross_validate_models(specs, pre, train, threads)
@@ -264,22 +272,19 @@ def train_recipe(
     return result_frame(spark, rows, recipe)
 
 
-def stacking_bundle(pre: tr.Preprocessing, train: DataFrame) -> tr.FittedModel:
-    """Ridge (alpha 0.1) over 5-fold out-of-fold member predictions; members refitted on all rows."""
+def stacking_bundle(pre: tr.Preprocessing, members: list[tr.FittedModel], held_out: DataFrame) -> tr.FittedModel:
+    """Ridge (alpha 0.1) over the members, fitted on their predictions for rows that they had not seen."""
     from pyspark.ml.feature import VectorAssembler
 
-    specs = M.VOTING_MEMBERS
-    oof = fits.out_of_fold_predictions(train, specs, pre, 5)
-    cols = [f"oof__{s.name}" for s in specs]
-    meta_in = VectorAssembler(inputCols=cols, outputCol="meta_vec").transform(oof).select("meta_vec", TARGET).persist()
+    cols = [f"oof__{m.name}" for m in members]
+    meta_in = VectorAssembler(inputCols=cols, outputCol="meta_vec").transform(held_out).select("meta_vec", TARGET).persist()
     est, _ = M.build_estimator(M.ModelSpec("meta", "ridge", {"alpha": M.STACKING_META_ALPHA}), M.label_stats(meta_in, TARGET), "meta_vec", TARGET, "prediction")
     meta = est.fit(meta_in)
     meta_in.unpersist()
-    members = fits.run_parallel([lambda s=s: tr.fit_bundle(s, pre, train) for s in specs])
     stages = list(pre.stages)
-    for s, m in zip(specs, members):
+    for m, column in zip(members, cols, strict=True):
         model = m.bundle.stages[-1].copy()
-        model.setPredictionCol(f"oof__{s.name}")
+        model.setPredictionCol(column)
         stages.append(model)
     stages += [VectorAssembler(inputCols=cols, outputCol="meta_vec"), meta]
     return tr.FittedModel("StackingEnsemble", None, PipelineModel(stages=stages))

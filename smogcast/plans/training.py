@@ -151,28 +151,6 @@ def weighted_vote_stage(columns: Sequence[str], weights: Sequence[float], output
     return SQLTransformer(statement=f"SELECT *, ({expr}) / CAST({total!r} AS DOUBLE) AS {_q(output)} FROM __THIS__")
 
 
-def fit_voting(
-    name: str, members: Sequence[ModelSpec], weights: Sequence[float], pre: Preprocessing, train: DataFrame,
-    label: str = TARGET,
-) -> FittedModel:
-    """Fit every member on the same rows; the bundle adds each member's prediction and their weighted mean."""
-    prep_model = PipelineModel(stages=list(pre.stages))
-    assembled = prep_model.transform(train).select(VECTOR, label).persist()
-    try:
-        st = label_stats(assembled, label)
-        stages, cols, unhonoured = list(pre.stages), [], {}
-        for spec in members:
-            col = f"pred__{spec.name}"
-            model, u = fit_member(spec, assembled, st, col, label)
-            stages.append(model)
-            cols.append(col)
-            unhonoured.update({f"{spec.name}.{k}": v for k, v in u.items()})
-    finally:
-        assembled.unpersist()
-    stages.append(weighted_vote_stage(cols, weights))
-    return FittedModel(name, None, PipelineModel(stages=stages), unhonoured)
-
-
 def combine_bundles(
     name: str, fitted: Sequence[FittedModel], weights: Sequence[float], pre: Preprocessing
 ) -> FittedModel:
@@ -185,7 +163,8 @@ def combine_bundles(
         stages.append(model)
         cols.append(col)
     stages.append(weighted_vote_stage(cols, weights))
-    return FittedModel(name, None, PipelineModel(stages=stages), {})
+    unhonoured = {f"{f.name}.{k}": v for f in fitted for k, v in f.unhonoured.items()}
+    return FittedModel(name, None, PipelineModel(stages=stages), unhonoured)
 
 
 def predict(model: FittedModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -4,14 +4,14 @@ For every open leaf, a histogram holds the sum of gradients and the number of ro
 best split of a leaf is read from its histogram alone, so tasks that hold different rows only have to add up their
 histograms: ``total`` does that, and all tasks then take the same decisions. Of two new leaves only the smaller one is
 counted; the other's histogram is what remains of their parent's. Trees grow level by level, which takes one ``total``
-each. How a leaf splits doesn't depend on other leaves, so growing the best leaf first until there are enough leaves is
-the same as growing all levels and keeping the splits that it would have made.
+each. With a limit on leaves, a level splits only those leaves that would be among the best so far. Deeper levels can
+only displace splits from that choice, never bring one back, so the result is the tree that splits its best leaf first.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -104,12 +104,13 @@ def grow(
     gains: dict[int, float] = {}
     while open_leaves:
         _find_splits(open_leaves, settings)
+        gains.update({leaf.node: leaf.gain for leaf in open_leaves if leaf.gain > 0})
+        chosen = gains if settings.leaves is None else set(best_splits(nodes["left"], nodes["right"], gains, settings.leaves))
         families = []
         for leaf in open_leaves:
-            if leaf.gain > 0:
+            if leaf.node in chosen:
                 goes_left = own[leaf.rows, leaf.feature] <= leaf.bin
                 pair = add(leaf.depth + 1, leaf.rows[goes_left], leaf.left), add(leaf.depth + 1, leaf.rows[~goes_left], leaf.right)
-                gains[leaf.node] = leaf.gain
                 nodes["feature"][leaf.node], nodes["bin"][leaf.node] = int(columns[leaf.feature]), leaf.bin
                 nodes["left"][leaf.node], nodes["right"][leaf.node] = pair[0].node, pair[1].node
                 if pair[0].may_split(settings) or pair[1].may_split(settings):
@@ -123,17 +124,24 @@ def grow(
     return tree if settings.leaves is None else best_first(tree, gains, settings.leaves)
 
 
-def best_first(tree: Tree, gains: dict[int, float], leaves: int) -> Tree:
-    """Keep the splits that a tree makes which always splits its leaf of highest gain, until it has `leaves` leaves."""
-    kept, waiting = [0], [(-gains[0], 0)] if 0 in gains else []
-    split = np.zeros(len(tree.value), dtype=bool)
-    while waiting and len(kept) < 2 * leaves - 1:
+def best_splits(left: Sequence[int], right: Sequence[int], gains: dict[int, float], leaves: int) -> list[int]:
+    """The nodes that split if the leaf of highest gain always splits next, until there are `leaves` leaves."""
+    waiting, splits = [(-gains[0], 0)] if 0 in gains else [], []
+    while waiting and len(splits) < leaves - 1:
         node = heapq.heappop(waiting)[1]
-        split[node] = True
-        for child in (int(tree.left[node]), int(tree.right[node])):
-            kept.append(child)
+        splits.append(node)
+        for child in (int(left[node]), int(right[node])):
             if child in gains:
                 heapq.heappush(waiting, (-gains[child], child))
+    return splits
+
+
+def best_first(tree: Tree, gains: dict[int, float], leaves: int) -> Tree:
+    """The tree without the splits that later ones displaced."""
+    splits = best_splits(tree.left, tree.right, gains, leaves)
+    kept = [0, *(int(side[node]) for node in splits for side in (tree.left, tree.right))]
+    split = np.zeros(len(tree.value), dtype=bool)
+    split[splits] = True
     place = np.full(len(tree.value) + 1, -1)
     place[kept] = np.arange(len(kept))
     left, right = (np.where(split[kept], side[kept], -1) for side in (tree.left, tree.right))

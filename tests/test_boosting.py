@@ -90,6 +90,37 @@ def test_limited_leaves_grow_the_best_leaf_first():
     assert error[1] <= error[0] < 0.2 * y.var()
 
 
+@pytest.mark.parametrize("leaves", [1, 2, 5, 9, 40])
+def test_limited_leaves_split_in_the_order_of_gain(leaves):
+    """Growing with a limit keeps the same splits as choosing them from the full tree."""
+    x, y = made_up_rows(seed=9)
+    bins, gradient, rows = x.astype(np.uint8), y.mean() - y, np.arange(len(x))
+
+    def score(part):
+        return gradient[part].sum() ** 2 / len(part)
+
+    plain, kept = plain_tree(x, gradient, rows, 0, TreeSettings(6)), {}
+
+    def gain(node, part):
+        left = x[part, node[0]] <= node[1]
+        return score(part[left]) + score(part[~left]) - score(part)
+
+    waiting = [(plain, rows)]
+    while len(kept) < leaves - 1:
+        splits = [(gain(n, p), i) for i, (n, p) in enumerate(waiting) if isinstance(n, tuple)]
+        if not splits:
+            break
+        node, part = waiting.pop(max(splits)[1])
+        kept[id(node)] = node
+        left = x[part, node[0]] <= node[1]
+        waiting += [(node[2], part[left]), (node[3], part[~left])]
+    expected = np.zeros(len(x))
+    for _, part in waiting:
+        expected[part] = -gradient[part].mean()
+    tree = grow(bins, gradient, rows, np.arange(4), 12, TreeSettings(6, leaves=leaves), lambda sums: sums)
+    assert tree.predict(bins) == pytest.approx(expected)
+
+
 def test_parts_of_the_rows_add_up():
     """Histograms of two halves, added up, give the tree of all rows."""
     x, y = made_up_rows()
