@@ -17,6 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 
 ROWS_AT_ONCE = 1 << 16
+LEAVES_AT_ONCE = 16  # their histograms fit into a core's cache
 
 
 @dataclass(frozen=True)
@@ -103,7 +104,8 @@ def grow(
     open_leaves = [root] if root.may_split(settings) else []
     gains: dict[int, float] = {}
     while open_leaves:
-        _find_splits(open_leaves, settings)
+        for start in range(0, len(open_leaves), LEAVES_AT_ONCE):
+            _find_splits(open_leaves[start : start + LEAVES_AT_ONCE], settings)
         gains.update({leaf.node: leaf.gain for leaf in open_leaves if leaf.gain > 0})
         chosen = gains if settings.leaves is None else set(best_splits(nodes["left"], nodes["right"], gains, settings.leaves))
         families = []
