@@ -220,6 +220,16 @@ def history_versions(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def refresh_features(spark: SparkSession, tables: str) -> DataFrame:
+    """Features built from the readings known at the cut-off, then brought up to date with the later ones."""
+    from smogcast.plans import refresh
+
+    readings, store = _readings(spark, tables), _out(spark, tables, "refresh")
+    is_late = F.col("received_at") >= F.lit(LATE_CUTOFF).cast("timestamp")
+    refresh.build(spark, readings.where(~is_late), store)
+    return refresh.refresh_features(spark, readings, readings.where(is_late), store)
+
+
 def stream_daily_history(spark: SparkSession, tables: str) -> DataFrame:
     from smogcast.streaming import daily_history as stream
 
@@ -703,3 +713,42 @@ def forecast_by_city(spark: SparkSession, tables: str) -> DataFrame:
     return predicted.join(latest, "station").select(
         part[0].alias("country_code"), part[1].alias("city"), "step", "date", "latest_aqi", "prediction"
     )
+
+
+def walk_forward_validation(spark: SparkSession, tables: str) -> DataFrame:
+    """The basic recipe's models scored on five successive periods, each trained on earlier days only."""
+    from smogcast.plans import evaluation
+
+    inputs = [c for c in FEATURES if c != "aqi"]
+    return evaluation.walk_forward_validation(
+        _stored_features(spark, tables), _stored_history(spark, tables), models.BASIC_MODELS, inputs
+    )
+
+
+def explain_predictions(spark: SparkSession, tables: str) -> DataFrame:
+    """What each feature adds to each prediction of the ridge model; the features' importance is written."""
+    from smogcast.plans import evaluation, fits
+
+    fitted, _, data = fits.fit_single(_stored_features(spark, tables), models.BASIC_MODELS[1])
+    explained = evaluation.explain_linear(fitted, data.rows, FEATURES)
+    evaluation.feature_importance(explained, FEATURES).coalesce(1).write.mode("overwrite").parquet(
+        _out(spark, tables, "feature_importance")
+    )
+    return explained
+
+
+def retrain_and_promote(spark: SparkSession, tables: str) -> DataFrame:
+    """A forest from the readings known at the cut-off serves until one from all readings beats it on later days."""
+    from smogcast.plans import promotion, training as tr
+
+    store = _out(spark, tables, "promotion")
+    known = _readings(spark, tables).where(F.col("received_at") < F.lit(LATE_CUTOFF).cast("timestamp"))
+    prep.prepare_data(spark, known, os.path.join(store, "known"))
+    earlier = prep.read_features(spark, os.path.join(store, "known"))
+    promotion.serve(spark, store, promotion.train_version(spark, earlier, store))
+    features = _stored_features(spark, tables)
+    retrained = promotion.train_version(spark, features, store)
+    recent = tr.split_rows(features, 0.2).where(
+        (F.col("split") == "test") & (F.col("date") >= F.lit(LATE_CUTOFF).cast("date"))
+    )
+    return promotion.promote_if_better(spark, store, retrained, recent)

@@ -38,7 +38,7 @@ def stored_history(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, HISTORY_SCHEMA)
 
 
-def _months(rows: DataFrame) -> list[str]:
+def months_of(rows: DataFrame) -> list[str]:
     return [r[0] for r in rows.select(F.date_format("date", "yyyy-MM")).distinct().collect()]
 
 
@@ -67,14 +67,14 @@ def add_partials(stored: DataFrame, late: DataFrame, keys: Sequence[str] = KEYS)
 def replace_days(history: VersionedTable, rows: DataFrame) -> int:
     """Replace the given station-days, which hold complete new values, and return the new version."""
     rows = materialize(rows.select(*KEYS, *PARTIAL_COLUMNS))
-    kept = history.read(months=_months(rows)).join(rows.select(*KEYS), list(KEYS), "left_anti")
+    kept = history.read(months=months_of(rows)).join(rows.select(*KEYS), list(KEYS), "left_anti")
     return history.update(kept.unionByName(rows))
 
 
 def merge_late_readings(history: VersionedTable, late_readings: DataFrame) -> tuple[int, DataFrame]:
     """Add late readings to the stored history; returns the new version and the station-days they changed."""
     late = materialize(partials_of(late_readings))
-    stored = history.read(months=_months(late))
+    stored = history.read(months=months_of(late))
     return history.update(add_partials(stored, late)), late.select(*KEYS)
 
 

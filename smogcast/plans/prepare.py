@@ -11,6 +11,7 @@ from smogcast.functions.maps import feature_map
 from smogcast.operators.daily import daily_history
 from smogcast.operators.features import FEATURE_TABLE_SQL, _map_sql, supervised_features
 from smogcast.schema import DAILY_COLUMNS, FEATURE_TABLE_COLUMNS, FEATURES, KEY, TARGET
+from smogcast.sources.landing import read_folder
 from smogcast.sources.readings import REQUIRED_COLUMNS, require_columns
 
 HISTORY_TABLE = "daily_history"
@@ -46,6 +47,12 @@ def prepare_data(spark: SparkSession, readings: DataFrame, output_dir: str) -> D
     return as_feature_rows(spark.read.parquet(features_path))
 
 
+def prepare_from_folder(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
+    """Build both tables from a folder of CSV files; returns the stored daily history."""
+    prepare_data(spark, read_folder(spark, folder), output_dir)
+    return read_history(spark, output_dir)
+
+
 def read_history(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(output_dir, HISTORY_TABLE)).select(*DAILY_COLUMNS)
 

@@ -15,6 +15,45 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+MONTH = "stored_month"  # names the folders; no column of a stored table may have this name
+
+
+class CommitLog:
+    """Numbered JSON documents below `path`. Each appears with all of its content, and none is ever changed."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
+        self._hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        self._files = self._hadoop.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def numbers(self) -> list[int]:
+        """Numbers of all documents, oldest first. A failed read is an error, never an empty log."""
+        folder = self._hadoop.Path(self._path)
+        if not self._files.exists(folder):
+            return []
+        names = [f.getPath().getName() for f in self._files.listStatus(folder)]
+        return sorted(int(n.removesuffix(".json")) for n in names if n.endswith(".json") and n[0].isdigit())
+
+    def read(self, number: int | None = None) -> dict:
+        """The newest or the numbered document; empty while there is none."""
+        number = number if number is not None else max(self.numbers(), default=None)
+        if number is None:
+            return {}
+        stored = self._spark.read.text(f"{self._path}/{number:09d}.json", wholetext=True)
+        return json.loads(stored.first()["value"])
+
+    def commit(self, number: int, document: dict) -> None:
+        """Write the document beside its place first, then move it there."""
+        draft = self._hadoop.Path(f"{self._path}/_{uuid.uuid4().hex}")
+        out = self._files.create(draft, False)
+        try:
+            out.write(json.dumps(document, sort_keys=True).encode())
+        finally:
+            out.close()
+        place = self._hadoop.Path(f"{self._path}/{number:09d}.json")
+        if self._files.exists(place) or not self._files.rename(draft, place):
+            raise RuntimeError(f"another update has already written number {number} of {self._path}")
+
 
 class VersionedTable:
     """Rows with a column `date`, stored by month below `path`."""
@@ -23,50 +62,35 @@ class VersionedTable:
         self._spark, self._path, self._schema = spark, path, schema
         self._hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
         self._files = self._hadoop.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._log = CommitLog(spark, f"{path}/_versions")
 
     def versions(self) -> list[int]:
         """Numbers of all versions, oldest first. A failed read is an error, never an empty table."""
-        folder = self._hadoop.Path(f"{self._path}/_versions")
-        if not self._files.exists(folder):
-            return []
-        names = [f.getPath().getName() for f in self._files.listStatus(folder)]
-        return sorted(int(n.removesuffix(".json")) for n in names if n.endswith(".json") and n[0].isdigit())
+        return self._log.numbers()
 
     def read(self, version: int | None = None, months: Iterable[str] | None = None) -> DataFrame:
         """The newest or the named version, or only some of its months (`yyyy-MM`); empty while there is none."""
-        found = self._months(version)
+        found = self._log.read(version)
         wanted = found.keys() if months is None else found.keys() & set(months)
-        paths = [f"{self._path}/{found[m]}/month={m}" for m in sorted(wanted)]
+        paths = [f"{self._path}/{found[m]}/{MONTH}={m}" for m in sorted(wanted)]
         if not paths:
             return self._spark.createDataFrame([], self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def update(self, rows: DataFrame, whole: bool = False) -> int:
-        """Add a version in which the months of `rows` hold these rows; others stay, unless `rows` is the `whole` table."""
+    def update(self, rows: DataFrame, whole: bool = False, emptied: Iterable[str] = ()) -> int:
+        """Add a version in which the months of `rows` hold these rows; others stay, unless `rows` is the `whole` table.
+
+        Months in `emptied` have no rows left, unless `rows` brings some.
+        """
         based_on = max(self.versions(), default=0)
         folder = f"data-{uuid.uuid4().hex}"
-        rows.withColumn("month", F.date_format("date", "yyyy-MM")).write.partitionBy("month").parquet(f"{self._path}/{folder}")
+        rows.withColumn(MONTH, F.date_format("date", "yyyy-MM")).write.partitionBy(MONTH).parquet(f"{self._path}/{folder}")
         names = [f.getPath().getName() for f in self._files.listStatus(self._hadoop.Path(f"{self._path}/{folder}"))]
-        months = {} if whole else self._months(based_on or None)
-        months |= {n.removeprefix("month="): folder for n in names if n.startswith("month=")}
+        stored = {} if whole else self._log.read(based_on or None)
+        months = {month: place for month, place in stored.items() if month not in set(emptied)}
+        months |= {n.removeprefix(f"{MONTH}="): folder for n in names if n.startswith(f"{MONTH}=")}
         self._commit(based_on + 1, months)
         return based_on + 1
 
-    def _months(self, version: int | None) -> dict[str, str]:
-        number = version if version is not None else max(self.versions(), default=None)
-        if number is None:
-            return {}
-        stored = self._spark.read.text(f"{self._path}/_versions/{number:09d}.json", wholetext=True)
-        return json.loads(stored.first()["value"])
-
     def _commit(self, version: int, months: dict[str, str]) -> None:
-        """Write the list of months beside its place first, so that it appears with all of its content."""
-        draft = self._hadoop.Path(f"{self._path}/_versions/_{uuid.uuid4().hex}")
-        out = self._files.create(draft, False)
-        try:
-            out.write(json.dumps(months, sort_keys=True).encode())
-        finally:
-            out.close()
-        place = self._hadoop.Path(f"{self._path}/_versions/{version:09d}.json")
-        if self._files.exists(place) or not self._files.rename(draft, place):
-            raise RuntimeError(f"another update has already written version {version} of {self._path}")
+        self._log.commit(version, months)

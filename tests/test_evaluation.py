@@ -4,7 +4,9 @@ import pytest
 
 from smogcast import jobs
 from smogcast.operators import features, serving
-from smogcast.plans import evaluation
+from smogcast.plans import evaluation, fits
+from smogcast.plans.models import ModelSpec
+from smogcast.plans.training import TooFewTrainingRowsError, fit_bundle, plain_preprocessing
 from smogcast.schema import FEATURE_TABLE_COLUMNS
 from tests.helpers import daily_df
 
@@ -55,3 +57,44 @@ def test_features_follow_the_lag_and_window_settings(spark):
 def test_unknown_models_are_refused(spark, scratch):
     with pytest.raises(ValueError, match="RandomForest"):
         jobs.compare_model_forecasts(spark, scratch, ["randomforest", "oracle"])
+
+
+def test_walk_forward_models_never_see_later_values(spark):
+    daily = daily_df(spark, "A", START, [float(50 + 7 * n % 31) for n in range(260)])
+    # B reports every third day only, so that a row's label is known days after its own date.
+    sparse = daily_df(spark, "B", START, [float(40 + 5 * n % 23) for n in range(260)]).where("day(date) % 3 = 0")
+    daily = daily.unionByName(sparse)
+    table = features.supervised_features(daily)
+    days = {"A": [], "B": []}
+    for r in daily.orderBy("date").collect():
+        days[r["station"]].append(r["date"])
+    rows = [(r["station"], r["date"]) for r in table.collect()]
+    label_day = {(s, d): days[s][days[s].index(d) + 1] for s, d in rows}
+    dates = sorted({d for _, d in rows})
+    size, larger = divmod(len(dates), 3)
+    starts = [dates[n * size + min(n, larger)] for n in range(3)]
+    found = evaluation.walk_forward_validation(table, daily, [ModelSpec("Ridge", "ridge", {"alpha": 1.0})], ["aqi_lag_1", "month"], 3)
+    got = {r["fold"]: (r["test_from"], r["train_rows"], r["test_rows"]) for r in found.collect()}
+    for n, start in enumerate(starts[1:], 1):
+        known = sum(d < start and label_day[s, d] <= start for s, d in rows)
+        tested = sum(start <= d and (n == 2 or d < starts[2]) for _, d in rows)
+        assert got[n] == (start, known, tested)
+    assert sum(d < starts[1] for _, d in rows) > got[1][1]  # one label of B was still unknown
+    with pytest.raises(TooFewTrainingRowsError):
+        evaluation.walk_forward_validation(table, daily, [], ["aqi_lag_1"], 30)
+
+
+def test_contributions_add_up_to_the_prediction(spark):
+    columns = ["aqi", "aqi_lag_1", "month", "is_weekend"]
+    table = features.supervised_features(daily_df(spark, "A", START, [float(50 + 7 * n % 31) for n in range(60)]))
+    data = fits.SplitRows(table, 0.2)
+    model = fit_bundle(ModelSpec("Ridge", "ridge", {"alpha": 1.0}), plain_preprocessing(columns), data.train)
+    explained = evaluation.explain_linear(model, data.rows, columns)
+    rows = explained.collect()
+    for r in rows:
+        assert r["base_value"] + sum(r["contributions"].values()) == pytest.approx(r["prediction"])
+    trained = [r["prediction"] for r in rows if r["split"] == "train"]
+    assert rows[0]["base_value"] == pytest.approx(sum(trained) / len(trained))
+    ranks = evaluation.feature_importance(explained, columns).orderBy("rank").collect()
+    tested = [abs(r["contributions"][ranks[0]["feature"]]) for r in rows if r["split"] == "test"]
+    assert ranks[0]["importance"] == pytest.approx(sum(tested) / len(tested)) == max(r["importance"] for r in ranks)

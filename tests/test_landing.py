@@ -1,8 +1,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from smogcast.sources import landing
+from tests.conftest import approx_rows
 
 HEADER = "station,pm2_5,pm10,ozone,carbon_monoxide,nitrogen_dioxide,sulphur_dioxide,timestamp,temperature_2m,relative_humidity_2m,pressure_msl,wind_speed_10m,wind_direction_10m,precipitation"
 
@@ -95,3 +97,29 @@ def test_files_without_known_columns_are_still_read(spark):
     assert landing.read_measurements(files).count() == 1
     with pytest.raises(landing.NoLandingFilesError):
         landing.require_files(files.where("false"))
+
+
+def test_a_folder_of_real_files_gives_the_rows_of_its_table_form(spark, tmp_path):
+    table = messy(spark)
+    long_file = HEADER + "\n" + "".join(f"S4,{n % 90}.5,,,,,,2024-01-02 {n % 24:02}:00:00,,,,,,\r\n" for n in range(3000))
+    table = table.unionByName(files(spark, [("landing/long.csv", long_file), ("landing/empty.csv", "")]))
+    for row in table.collect():
+        place = tmp_path / row["path"]
+        place.parent.mkdir(parents=True, exist_ok=True)
+        place.write_bytes(row["content"].encode())
+    split_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        found = landing.read_folder(spark, str(tmp_path / "landing"))
+        assert found.rdd.getNumPartitions() > 3  # the long file is divided
+        rows = found.withColumn("timestamp", F.col("timestamp").cast("timestamp_ntz")).drop("source_file").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_size)
+    wanted = landing.read_measurements(table).where("timestamp is not null").drop("path").collect()
+    assert approx_rows(rows) == approx_rows(wanted) and len(rows) == 3004
+    (tmp_path / "none").mkdir()
+    with pytest.raises(landing.NoLandingFilesError, match="no .csv file"):
+        landing.read_folder(spark, str(tmp_path / "none"))
+    (tmp_path / "none" / "a.csv").write_text("station,timestamp\nS1,2024-01-01 00:00:00\n")
+    with pytest.raises(landing.NoLandingFilesError, match="pm2_5"):
+        landing.read_folder(spark, str(tmp_path / "none"))
