@@ -216,22 +216,19 @@ def random_search(
     """Score sampled grid points by mean R2 over contiguous folds; returns the table and the best point."""
     candidates = draw_points(grid, points)
     folded = splits.contiguous_folds(train, folds).persist()
-    tasks = []
-    for ci, params in enumerate(candidates):
-        spec = M.ModelSpec(f"candidate_{ci + 1}", kind, params)
-        for f in range(folds):
-            tasks.append(
-                lambda spec=spec, f=f, ci=ci: (ci, f, tr.fit_bundle(spec, pre, folded.where(F.col("fold") != f)))
-            )
-    fitted = run_parallel(tasks)
-    scored = None
-    for ci, f, m in fitted:
-        part = m.bundle.transform(folded.where(F.col("fold") == f)).select(
-            F.lit(ci + 1).alias("candidate"), F.lit(f).alias("fold"), F.col(TARGET).alias("label"), "prediction"
-        )
-        scored = part if scored is None else scored.unionByName(part)
-    per_fold = tr.regression_metrics(scored, group=("candidate", "fold"))
-    means = {r["candidate"]: r["m"] for r in per_fold.groupBy("candidate").agg(F.avg("r2").alias("m")).collect()}
+
+    def held_out_r2(params: dict, fold: int) -> float | None:
+        fitted = tr.fit_bundle(M.ModelSpec("candidate", kind, params), pre, folded.where(F.col("fold") != fold))
+        scored = fitted.bundle.transform(folded.where(F.col("fold") == fold)).select(F.col(TARGET).alias("label"), "prediction")
+        return tr.regression_metrics(scored, group=()).first()["r2"]
+
+    # Each fit is scored by its own small job, which runs beside the other fits.
+    tasks = [lambda params=params, fold=fold: held_out_r2(params, fold) for params in candidates for fold in range(folds)]
+    scores = run_parallel(tasks)
+    means = {}
+    for c in range(1, len(candidates) + 1):
+        known = [r2 for r2 in scores[(c - 1) * folds : c * folds] if r2 is not None]
+        means[c] = sum(known) / len(known) if known else None
     best = max(range(1, len(candidates) + 1), key=lambda c: ((means.get(c) if means.get(c) is not None else float("-inf")), -c))
     rows = [
         (c, {k: float(v) for k, v in candidates[c - 1].items()}, means.get(c), c == best)

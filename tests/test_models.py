@@ -6,7 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from smogcast.operators import splits
+from smogcast.operators.features import supervised_features
 from smogcast.plans import fits, models as M, training as tr
+from tests.helpers import daily_df
 
 
 def signal_table(spark, n=240, seed=7):
@@ -92,3 +95,19 @@ def test_boosting_beats_the_mean_on_training_rows(spark):
     pred = fitted.bundle.transform(train).select("target_next_day", "prediction")
     m = pred.agg(F.sqrt(F.avg((F.col("prediction") - F.col("target_next_day")) ** 2)).alias("rmse"), F.stddev_pop("target_next_day").alias("sd")).first()
     assert m["rmse"] < m["sd"]
+
+
+def test_random_search_ranks_settings_by_their_held_out_folds(spark):
+    table = supervised_features(daily_df(spark, "A", dt.date(2024, 1, 1), [50.0 + n % 9 * 10 for n in range(120)]))
+    pre = tr.plain_preprocessing(["aqi", "aqi_lag_1"])
+    found, best = fits.random_search(spark, table, "depthwise", {"n_estimators": [1, 30], "max_depth": [3]}, pre, points=2, folds=2)
+    rows = {r["params"]["n_estimators"]: r for r in found.collect()}
+    assert best["n_estimators"] == 30 and rows[30.0]["is_best"] and not rows[1.0]["is_best"]
+    folded = splits.contiguous_folds(table, 2).persist()
+    r2 = []
+    for fold in range(2):
+        model = tr.fit_bundle(M.ModelSpec("m", "depthwise", best), pre, folded.where(folded.fold != fold))
+        held = [(r["target_next_day"], r["prediction"]) for r in model.bundle.transform(folded.where(folded.fold == fold)).collect()]
+        mean = sum(y for y, _ in held) / len(held)
+        r2.append(1 - sum((y - p) ** 2 for y, p in held) / sum((y - mean) ** 2 for y, _ in held))
+    assert rows[30.0]["mean_cv_r2"] == pytest.approx(sum(r2) / 2)
