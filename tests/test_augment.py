@@ -134,3 +134,22 @@ def test_cross_station_search_recall_against_brute_force(spark):
         a = X[(st == s) & (dates == dd)][0]
         b = X[(st == os_) & (dates == od)][0]
         assert dist == pytest.approx(float(np.sqrt(((a - b) ** 2).sum())), rel=1e-9)
+
+
+def test_long_records_need_little_memory_and_keep_ties():
+    import tracemalloc
+
+    import pandas as pd
+
+    rng = np.random.default_rng(3)
+    values = rng.normal(size=(1500, 62))
+    values[100:130] = values[100]  # more equal days than there are candidates
+    dates = [dt.date(2020, 1, 1) + dt.timedelta(days=i) for i in range(len(values))]
+    tracemalloc.start()
+    found = neighbours.station_knn("station", 5)(pd.DataFrame({"station": "A", "date": dates, "_x": list(values)}))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60e6
+    assert found[found["date"] == dates[120]]["neighbour_date"].tolist() == dates[100:105]
+    distances = np.sqrt(((values - values[7]) ** 2).sum(axis=1))
+    assert found[found["date"] == dates[7]]["neighbour_date"].tolist() == [dates[i] for i in np.argsort(distances)[1:6]]
