@@ -165,3 +165,14 @@ def test_tasks_train_together(spark):
         BoostedTrees(featuresCol="f", numTrees=2, maxDepth=2, rowsPerTask=n).fit(df).arrays for n in (1000, 200)
     )
     assert (alone["feature"] == together["feature"]).all() and alone["value"] == pytest.approx(together["value"])
+
+
+def test_more_tasks_than_cores_and_many_trees_train_together(spark):
+    """Rows that stay spread over the cluster give the trees of one task, however many parts they come in."""
+    x, y = made_up_rows()
+    df = spark.createDataFrame([(Vectors.dense(a), float(b)) for a, b in zip(x, y, strict=True)], ["f", "label"])
+    alone, together = (
+        BoostedTrees(featuresCol="f", numTrees=18, maxDepth=3, numLeaves=5, subsample=0.8, colsample=0.75, rowsPerTask=n)
+        .fit(df.repartition(30)).arrays for n in (1000, 20)
+    )
+    assert (alone["feature"] == together["feature"]).all() and alone["value"] == pytest.approx(together["value"])
