@@ -49,7 +49,8 @@ def sensor_quality_report(readings: DataFrame) -> DataFrame:
     )
     value, limit = F.col("value"), F.try_element_at("limits", F.col("measurement"))
     days = (
-        valid.join(limits, KEY, "left")
+        # Readings stay where they are: dealt out by station, a busy one would fill a single task.
+        valid.join(F.broadcast(limits), KEY, "left")
         .select(*DEVICE, "date", "limits", F.inline("values"))
         .groupBy(*DEVICE, "measurement", "date")
         .agg(

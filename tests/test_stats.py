@@ -68,3 +68,18 @@ def test_exact_quantiles_equal_numpy_in_every_group(spark):
     assert got.keys() == groups.keys()
     for name, values in groups.items():
         assert got[name] == pytest.approx(np.quantile(values, [0.0, 0.25, 0.5, 0.75, 1.0]), abs=1e-12)
+
+
+def test_sensor_report_does_not_deal_out_readings_by_station(spark):
+    from smogcast.operators.sensor_quality import sensor_quality_report
+    from tests.helpers import reading, readings_df
+
+    readings = readings_df(spark, [reading("A", f"2024-01-01 {h:02d}:00:00", float(h)) for h in range(24)])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        report = sensor_quality_report(readings)
+        plan = report._jdf.queryExecution().executedPlan().toString()
+        assert report.count() == 12
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin [station" in plan
