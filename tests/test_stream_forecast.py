@@ -114,3 +114,29 @@ def test_feature_window_repeats_last_value_for_future_days(spark):
     assert f12["aqi_roll_mean_3"] == pytest.approx(96.666667, abs=1e-6)
     assert sorted(d for (i, d) in by if i == 2) == [dt.date(2024, 1, 12), dt.date(2024, 1, 13), dt.date(2024, 1, 14), dt.date(2024, 1, 15)]
     assert not any(i == 3 for i, _ in by)
+
+
+def test_request_windows_extend_each_history_once(spark):
+    import datetime as dt
+
+    from smogcast.operators.features import supervised_features
+    from smogcast.operators.serving import serving_state
+    from smogcast.plans.forecast import feature_window
+    from tests.helpers import daily_df
+
+    daily = daily_df(spark, "A", dt.date(2024, 1, 1), [float(n) for n in range(40)])
+    features = supervised_features(daily)
+    requests = spark.createDataFrame(
+        [(1, "a ", None, dt.date(2024, 2, 7), dt.date(2024, 2, 12))],
+        "request_id long, station string, model_name string, start_date date, end_date date",
+    )
+    window = feature_window(requests, features, serving_state(features, daily))
+    rows = {r["date"]: r for r in window.collect()}
+    assert [rows[d]["is_future"] for d in sorted(rows)] == [False, False, True, True, True, True]
+    assert rows[dt.date(2024, 2, 12)]["features"]["aqi_lag_4"] == 38.0
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        plan = window._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert 1 <= plan.count("array_repeat(") <= 6
