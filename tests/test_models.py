@@ -111,3 +111,9 @@ def test_random_search_ranks_settings_by_their_held_out_folds(spark):
         mean = sum(y for y, _ in held) / len(held)
         r2.append(1 - sum((y - p) ** 2 for y, p in held) / sum((y - mean) ** 2 for y, _ in held))
     assert rows[30.0]["mean_cv_r2"] == pytest.approx(sum(r2) / 2)
+
+
+def test_training_tables_have_no_more_partitions_than_cores():
+    from smogcast.plans.fits import training_partitions
+
+    assert [training_partitions(n, 12) for n in (0, 250_000, 7_000_000)] == [1, 3, 12]
