@@ -33,9 +33,14 @@ HISTORY_SCHEMA = ", ".join(
 )
 
 
+def sum_partials(rows: DataFrame) -> DataFrame:
+    """One row per station-day, with the sums and counts of all its rows added."""
+    return rows.groupBy(*KEYS).agg(*[F.sum(c).alias(c) for c in PARTIAL_COLUMNS])
+
+
 def stored_history(spark: SparkSession, path: str) -> VersionedTable:
     """The stored partial aggregates, empty when nothing is stored yet."""
-    return VersionedTable(spark, path, HISTORY_SCHEMA)
+    return VersionedTable(spark, path, HISTORY_SCHEMA, sum_partials)
 
 
 def months_of(rows: DataFrame) -> list[str]:

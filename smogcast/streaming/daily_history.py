@@ -1,23 +1,22 @@
 """Daily history maintained continuously from a stream of readings.
 
-Readings are aggregated into running sums and counts per station-day in
-Spark's state store. No watermark closes a day, so a reading that arrives
-months late still updates its day. Each micro-batch emits the new totals of
-the station-days it touched (update mode) and writes them into the stored
-history by replacing those days in a new version; writing totals rather than increments makes
-a replayed batch harmless, and the stream checkpoint makes a restart resume
-where it stopped without losing or double-counting rows.
+Each micro-batch adds the sums and counts of its own readings per station-day
+to the stored history. No day is ever closed, so a reading that arrives months
+late still updates its day, and no totals have to be kept in memory: the work
+of a batch depends on its readings, not on the length of the history. The
+history records the last batch that it holds, so a replayed batch is not added
+twice, and the stream checkpoint makes a restart resume where it stopped
+without losing or double-counting rows.
 """
 
 from __future__ import annotations
 
 import os
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smogcast.operators.daily import daily_partial_aggregates, enrich_with_aqi
-from smogcast.plans.history import PARTIAL_COLUMNS, history_means, replace_days, stored_history
-from smogcast.sources.readings import clean_timestamps
+from smogcast.plans.history import history_means, partials_of, stored_history
 
 
 def start_daily_history_stream(
@@ -28,21 +27,18 @@ def start_daily_history_stream(
     trigger: dict | None = None,
 ):
     """Start the stream that keeps ``history_path`` equal to the daily means of all readings so far."""
-    partials = daily_partial_aggregates(enrich_with_aqi(clean_timestamps(readings_stream)))
     history = stored_history(spark, history_path)
+    stream_id: Future[str] = Future()  # stays the same when the stream restarts from its checkpoint
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("station", "date", *PARTIAL_COLUMNS)
-        if rows.take(1):
-            replace_days(history, rows)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        # A few files for each month, however many partitions a shuffle has.
+        rows = partials_of(batch).coalesce(spark.sparkContext.defaultParallelism)
+        history.add(rows, stream_id.result(), batch_id)
 
-    writer = (
-        partials.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(upsert)
-    )
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    writer = readings_stream.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(add)
+    query = writer.trigger(**(trigger or {"availableNow": True})).start()
+    stream_id.set_result(query.id)
+    return query
 
 
 def stream_daily_history(
@@ -54,7 +50,7 @@ def stream_daily_history(
         _as_stream_path(spark, readings_path)
     )
     history_path = os.path.join(output_dir, "versions")
-    query = start_daily_history_stream(spark, stream, history_path, os.path.join(output_dir, "_progress"))
+    query = start_daily_history_stream(spark, stream, history_path, os.path.join(output_dir, "_batches"))
     query.awaitTermination()
     return history_means(stored_history(spark, history_path))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from smogcast.operators.daily import daily_history
 from smogcast.operators.features import supervised_features
 from smogcast.operators.serving import serving_state
-from smogcast.plans import forecast, history
+from smogcast.plans import forecast, history, versions
 from smogcast.plans.versions import VersionedTable
 from smogcast.streaming import daily_history as stream
 from tests.conftest import approx_rows
@@ -55,6 +55,32 @@ def test_a_failed_read_or_a_stopped_update_keeps_the_stored_days(spark, scratch,
     assert approx_rows(after.collect()) == approx_rows(daily_history(spark.read.parquet(src)).collect()) != before
 
 
+def test_a_batch_of_the_stream_does_not_rewrite_the_stored_days(spark, scratch):
+    src, out = os.path.join(scratch, "source"), os.path.join(scratch, "out")
+    days = 10
+    for d in range(days):
+        readings_df(spark, [reading("S", f"2024-01-{d + 1:02d} 00:00:00", 20.0 + d)]).coalesce(1).write.mode("append").parquet(src)
+    result = stream.stream_daily_history(spark, src, out)
+    assert approx_rows(result.collect()) == approx_rows(daily_history(spark.read.parquet(src)).collect())
+    written = spark.read.option("recursiveFileLookup", "true").parquet(os.path.join(out, "versions", "data-*"))
+    assert days <= written.count() <= 2 * days  # each day once, and the first eight once more when they are merged
+
+
+def test_additions_count_once_and_a_new_source_starts_anew(spark, scratch, monkeypatch):
+    monkeypatch.setattr(versions, "MERGED_AT_ONCE", 2)
+    table = history.stored_history(spark, scratch)
+    one = history.partials_of(readings_df(spark, [reading("S", "2024-01-01 00:00:00", 20.0)]))
+    for number in (0, 1, 1, 2, 0):  # the second 1 and the last 0 are replays
+        table.add(one, "a", number)
+    assert [r["pm2_5_n"] for r in table.read().collect()] == [3]
+    for number in range(3, 9):
+        table.add(one, "a", number)
+    assert [r["pm2_5_n"] for r in table.read().collect()] == [9]
+    assert [r["pm2_5_n"] for r in table.read(3).collect()] == [3]
+    table.add(one, "b", 0)
+    assert [r["pm2_5_n"] for r in table.read().collect()] == [1]
+
+
 def test_versions_keep_their_rows_and_untouched_months(spark, scratch):
     first = [reading("S", "2024-01-01 00:00:00", 20.0), reading("S", "2024-02-01 00:00:00", 30.0)]
     table = history.stored_history(spark, scratch)
