@@ -1,10 +1,12 @@
 """Boosted trees against a plain version that tries every split of every leaf, on tables made for the tests."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.linalg import Vectors
 
+from smogcast.plans import boosting
 from smogcast.plans.boosting import BoostedTrees, choose_cuts, predict_rows
 from smogcast.plans.tree_growth import TreeSettings, grow
 
@@ -176,3 +178,24 @@ def test_more_tasks_than_cores_and_many_trees_train_together(spark):
         .fit(df.repartition(30)).arrays for n in (1000, 20)
     )
     assert (alone["feature"] == together["feature"]).all() and alone["value"] == pytest.approx(together["value"])
+
+
+def test_a_task_holds_a_bounded_block_of_a_spread_table(spark, monkeypatch):
+    x, y = made_up_rows(1000)
+    batches = pa.table({"x": x.tolist(), "y": y}).to_batches(max_chunksize=40)
+    blocks = list(boosting.blocks_of(iter(batches), 100))
+    assert [len(block[1]) for block in blocks] == [120] * 8 + [40]
+    assert np.array_equal(np.concatenate([block[0] for block in blocks]), x)
+    # Summaries of blocks describe all rows, as one summary of the table does.
+    merged = boosting.merge_summaries([boosting._summary(block[0]) for block in blocks], 4)
+    assert np.array_equal(merged, boosting._summary(x))
+
+    monkeypatch.setattr(boosting, "ROWS_PER_BLOCK", 50)
+    monkeypatch.setattr(boosting, "ROWS_REMEMBERED", 100)
+    df = spark.createDataFrame([(Vectors.dense(a), float(b)) for a, b in zip(x, y, strict=True)], ["f", "label"]).repartition(2)
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
+    try:
+        one, spread = (BoostedTrees(featuresCol="f", numTrees=3, maxDepth=3, rowsPerTask=n).fit(df).arrays for n in (1000, 200))
+    finally:
+        df.sparkSession.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert np.array_equal(one["feature"], spread["feature"]) and np.allclose(one["value"], spread["value"])
