@@ -8,7 +8,7 @@ from pyspark.ml.linalg import Vectors
 
 from smogcast.plans import boosting
 from smogcast.plans.boosting import BoostedTrees, choose_cuts, predict_rows
-from smogcast.plans.tree_growth import TreeSettings, grow
+from smogcast.plans.tree_growth import TreeSettings, grow, histograms
 
 
 def made_up_rows(n=400, seed=4):
@@ -135,6 +135,22 @@ def test_parts_of_the_rows_add_up():
     assert (again.feature == whole.feature).all() and again.value == pytest.approx(whole.value)
 
 
+def test_histograms_of_many_rows_add_each_row_once():
+    draw = np.random.default_rng(3)
+    bins, gradient = draw.integers(0, 64, (30_000, 5)).astype(np.uint8), 200 * draw.normal(size=30_000)
+    place, columns = draw.integers(0, 4, 30_000), np.array([0, 3, 4])
+    parts = [np.flatnonzero(place == p) for p in (2, 0, 1)] + [np.arange(0)]
+    additions, count = [], np.bincount
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(np, "bincount", lambda p, *rest: additions.append(len(p)) or count(p, *rest))
+        sums = histograms(bins, gradient, parts, columns, 64)
+    assert sum(additions) == len(columns) * sum(map(len, parts))
+    for part, own in zip(parts, sums, strict=True):
+        for k, column in enumerate(columns):
+            assert np.array_equal(own[1, k], np.bincount(bins[part, column], minlength=64))
+            assert own[0, k] == pytest.approx(np.bincount(bins[part, column], gradient[part], 64), abs=2e-3)
+
+
 def test_cuts_hold_equally_many_rows():
     values = np.arange(1000.0)
     summary = np.stack([np.zeros(1000), values, np.ones(1000)], axis=1)
