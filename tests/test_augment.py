@@ -136,6 +136,20 @@ def test_cross_station_search_recall_against_brute_force(spark):
         assert dist == pytest.approx(float(np.sqrt(((a - b) ** 2).sum())), rel=1e-9)
 
 
+def test_large_buckets_are_cut_without_losing_neighbours(spark):
+    rng = np.random.default_rng(11)
+    # Rounded, so that some distances are equal, and far from 0, so that all rows share their buckets.
+    x = np.round(rng.normal(size=(240, 3)), 1) + 1000 * np.array([1.0, 0.1, 0.01])
+    rows = [(f"S{i % 4}", dt.date(2024, 1, 1) + dt.timedelta(days=i), *map(float, v)) for i, v in enumerate(x)]
+    df = spark.createDataFrame(rows, "station string, date date, a double, b double, c double")
+    found = neighbours.similar_days_across_stations(df, ["a", "b", "c"], bucket_length=1e6, bucket_rows=50)
+    wanted = set()
+    for i, (station, date, *_) in enumerate(rows):
+        d = [(float(np.sqrt(np.cumsum((x[i] - x[j]) ** 2)[-1])), rows[j][0], rows[j][1]) for j in range(len(rows)) if rows[j][0] != station]
+        wanted |= {(station, date, s, other, distance) for distance, s, other in sorted(d)[:5]}
+    assert {tuple(r) for r in found.collect()} == wanted
+
+
 def test_long_records_need_little_memory_and_keep_ties():
     import tracemalloc
 
